@@ -78,9 +78,20 @@ def settings_from_table(stop_words: DataFrame, list_name: str = "default", **kw)
 
 # ---------------------------------------------------------------- tokens
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer partitions than task slots.
+
+    Large inputs arrive as many file splits and are left alone; a small table
+    stored in one or two row groups would otherwise run on one or two cores.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def doc_token_arrays(docs: DataFrame, settings: AnalyzerSettings, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """(doc_id, toks): the letter tokens of each lowercased text, in order."""
+    docs = spread_small_input(docs)
     return docs.select(F.col(id_col).alias("doc_id"),
                        letter_token_array(F.col(text_col), settings.ascii_only).alias("toks"))
 
@@ -165,7 +176,7 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
 def analyze_texts(texts: DataFrame, settings: AnalyzerSettings, keys: list[str],
                   text_col: str) -> tuple[DataFrame, Vocabulary]:
     """Token arrays and vocabulary for a table of texts (documents or queries)."""
-    arrays = texts.select(*keys, letter_token_array(F.col(text_col), settings.ascii_only).alias("toks"))
+    arrays = spread_small_input(texts).select(*keys, letter_token_array(F.col(text_col), settings.ascii_only).alias("toks"))
     return arrays, build_vocabulary(arrays, settings)
 
 
