@@ -103,3 +103,39 @@ def all_terms_present(spark: SparkSession, data_dir: str) -> DataFrame:
     status = sr.query_status(kept, _file_index(spark, data_dir), LINE_KEYS)
     return status.select(*LINE_KEYS, ((F.col("n_terms") > 0) & (F.col("n_matched") == F.col("n_terms")))
                          .alias("all_present"))
+
+
+NOT_FOUND = "Phrase NOT Found"
+
+
+def search_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The original search's printout as rows: each line, then its locations or 'Phrase NOT Found'.
+
+    out_no numbers a line's rows: 0 is the raw line, then the not-found message
+    or one 'doc : pos' row per literal hit ordered by doc_id and pos. Ranks come
+    from one sorted write, so no line's hits are numbered inside a single task.
+    When ``out_path`` is given the report is also written there as text.
+    """
+    from spindex.operators.ranking import global_rank
+    from spindex.session import scratch_path
+
+    lines = query_lines(spark, data_dir)
+    sets = sr.query_word_sets(lines, LINE_KEYS)
+    index = _file_index(spark, data_dir)
+    status = sr.query_status(sets, index, LINE_KEYS)
+    hits = sr.literal_search(sets, index, LINE_KEYS)
+    header = lines.select(*LINE_KEYS, F.lit(0).alias("kind"), F.lit(None).cast("string").alias("doc_id"),
+                          F.lit(None).cast("int").alias("pos"), F.col("line").alias("text"))
+    missing = status.where("not_found").select(*LINE_KEYS, F.lit(1).alias("kind"),
+                                               F.lit(None).cast("string").alias("doc_id"),
+                                               F.lit(None).cast("int").alias("pos"), F.lit(NOT_FOUND).alias("text"))
+    found = hits.select(*LINE_KEYS, F.lit(2).alias("kind"), "doc_id", "pos",
+                        F.concat_ws(" : ", "doc_id", F.col("pos").cast("string")).alias("text"))
+    rows = header.unionByName(missing).unionByName(found)
+    ranked = global_rank(rows, [*LINE_KEYS, "kind", "doc_id", "pos"], scratch_path(spark, "report"))
+    first = ranked.groupBy(*LINE_KEYS).agg(F.min("seq").alias("__first"))
+    report = ranked.join(first, LINE_KEYS).select(
+        *LINE_KEYS, (F.col("seq") - F.col("__first")).cast("int").alias("out_no"), "text")
+    if out_path:
+        report.orderBy(*LINE_KEYS, "out_no").select("text").write.mode("errorifexists").text(out_path)
+    return report
