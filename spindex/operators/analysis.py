@@ -20,6 +20,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindex.session import materialize
+
 from spindex.functions.porter import stem_porter_chain
 from spindex.functions.text import DEFAULT_STOP_WORDS, letter_token_array, token_array
 
@@ -136,7 +138,7 @@ def build_vocabulary(token_arrays: DataFrame, settings: AnalyzerSettings,
                      col: str = "toks") -> Vocabulary:
     """Stem every distinct token of ``token_arrays[col]`` once and checkpoint the map."""
     words = token_arrays.select(F.explode(col).alias("token")).distinct()
-    table = stem_table(words, settings).checkpoint(eager=True)
+    table = materialize(stem_table(words, settings))
     n_rows = table.count()
     stop_df = table.where("is_stop").select("token")
     stop_rows = stop_df.limit(STOP_TOKEN_INLINE_LIMIT + 1).collect()

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindex.session import materialize
+
 from spindex.functions.text import clean_query_words
 
 # Query-side tables (distinct query terms, anchors, phrase terms) up to this
@@ -98,7 +100,7 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
                                         F.min(F.struct("cf", "q_off", "term")).alias("a"))
         qt = rows.select(key, "q_off", "term")
     anchors = anchors.select(key, "n", F.col("a.q_off").alias("a_off"), F.col("a.term").alias("a_term"))
-    anchors = anchors.checkpoint(eager=True)
+    anchors = materialize(anchors)
     anchors_b = _maybe_broadcast(anchors)
 
     cand = (post.join(anchors_b, post["term"] == anchors_b["a_term"])
