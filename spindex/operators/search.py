@@ -49,8 +49,7 @@ def query_terms(lines: DataFrame, keys: list[str], line_col: str = "line") -> Da
 
 def term_lookup(qterms: DataFrame, postings: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., term, doc_id, positions) for every query word that is an index term."""
-    terms = _maybe_broadcast(qterms.select("term").distinct())
-    post = postings.join(terms, "term", "left_semi")
+    post = restrict_to_terms(postings, qterms)
     return qterms.join(post, "term").select(*keys, "term", "doc_id", "positions")
 
 
@@ -74,9 +73,23 @@ def intersect_locations(locations: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- shared plan
 
+# Up to this many distinct query terms are also pushed into the index scan as a
+# literal IN list, so term-sorted Parquet files skip row groups by their statistics.
+PUSHDOWN_TERMS = 10_000
+
+
+def restrict_to_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Postings of the given terms: a scan-level IN filter when the set is small, plus a semi-join."""
+    distinct = terms.select("term").distinct()
+    few = distinct.limit(PUSHDOWN_TERMS + 1).collect()
+    if len(few) <= PUSHDOWN_TERMS:
+        return postings.where(F.col("term").isin([r.term for r in few]))
+    return postings.join(_maybe_broadcast(distinct), "term", "left_semi")
+
+
 def term_frequencies(postings: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Postings restricted to ``terms`` and their (term, cf) collection frequencies."""
-    post = postings.join(_maybe_broadcast(terms.select("term").distinct()), "term", "left_semi")
+    post = restrict_to_terms(postings, terms)
     cf = post.groupBy("term").agg(F.sum(F.size("positions")).cast("long").alias("cf"))
     return post, cf
 
@@ -88,6 +101,7 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
     term is not indexed are ignored (literal search). A hit at start ``p`` needs
     each row's term at position ``p + q_off``.
     """
+    qt = materialize(qt)
     post, cf = term_frequencies(postings, qt)
     rows = qt.join(cf, "term", "left")
     if require_all:
@@ -109,8 +123,9 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
             .where(F.col("start") >= 0))
     single = cand.where(F.col("n") == 1).select(key, "doc_id", F.col("start").alias("pos"))
 
-    others = (qt.join(anchors.select(key, "a_off"), key)
-              .where(F.col("q_off") != F.col("a_off")).select(key, "q_off", "term"))
+    others = (qt.join(anchors.select(key, "a_off", "a_term"), key)
+              .where((F.col("q_off") != F.col("a_off")) | (F.col("term") != F.col("a_term")))
+              .select(key, "q_off", "term"))
     multi = cand.where(F.col("n") > 1).select(key, "n", "doc_id", "start")
     checks = (multi.join(_maybe_broadcast(others), key)
               .join(post.select("term", "doc_id", "positions"), ["term", "doc_id"])

@@ -103,3 +103,53 @@ def update_index_incremental(spark: SparkSession, data_dir: str, root: str | Non
     good, _ = ch.clean_changes(read_table(spark, data_dir, "doc_changes"))
     update_index(spark, good, corpus_path, index_path, log_path, settings, n_buckets)
     return spark.read.parquet(index_path).select("term", "doc_id", "positions")
+
+
+def resumable_build(spark: SparkSession, corpus_path: str, root: str, settings, n_buckets: int,
+                    max_chunks: int | None = None) -> DataFrame:
+    """Build the index of a bucketed corpus one bucket at a time, skipping buckets already done.
+
+    Each bucket's postings are written to ``root/index/bucket=<b>`` and the bucket
+    number is then appended to ``root/done``; a bucket whose number is logged is
+    never rebuilt, and a bucket interrupted before logging is rebuilt from
+    scratch (its folder is overwritten). ``max_chunks`` stops after that many
+    buckets, as an interrupted run would.
+    """
+    done_path, index_path = f"{root}/done", f"{root}/index"
+    try:
+        done = {r.bucket for r in spark.read.parquet(done_path).select("bucket").distinct().collect()}
+    except Exception:
+        done = set()
+    corpus = spark.read.parquet(corpus_path)
+    built = 0
+    for b in range(n_buckets):
+        if b in done:
+            continue
+        if max_chunks is not None and built >= max_chunks:
+            break
+        docs = corpus.where((F.col("bucket") == b) & ~F.col("deleted")).select(
+            F.col("path").alias("doc_id"), F.col("content").alias("text"))
+        postings, _ = build_postings(docs, settings)
+        postings.sortWithinPartitions(*INDEX_SORT).write.mode("overwrite").parquet(f"{index_path}/bucket={b}")
+        spark.createDataFrame([(b,)], "bucket int").write.mode("append").parquet(done_path)
+        built += 1
+    try:
+        return spark.read.parquet(index_path).select("term", "doc_id", "positions")
+    except Exception:
+        return spark.createDataFrame([], "term string, doc_id string, positions array<int>")
+
+
+def resume_index_build(spark: SparkSession, data_dir: str, root: str | None = None,
+                       n_buckets: int = N_BUCKETS, max_chunks: int | None = None) -> DataFrame:
+    """Build (or finish building) the file index in restartable per-bucket chunks.
+
+    Calling it again with the same ``root`` after an interruption builds only
+    the buckets that were not finished.
+    """
+    root = root or scratch_path(spark, "resumable")
+    corpus_path = f"{root}/corpus"
+    try:
+        spark.read.parquet(corpus_path).schema
+    except Exception:
+        ch.write_bucketed(base_corpus(spark, data_dir), corpus_path, "path", n_buckets, ["path"], mode="overwrite")
+    return resumable_build(spark, corpus_path, root, analyzer(spark, data_dir), n_buckets, max_chunks)
