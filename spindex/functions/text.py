@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # The shipped English stop-word list (153 words): the first 127 entries of
 # Spark's English list (from "i" to "now") followed by the clitic remainders and
-# negative contractions that the classic NLTK list adds.
+# negative contractions of the common English stop list.
 DEFAULT_STOP_WORDS: tuple[str, ...] = tuple("""
 i me my myself we our ours ourselves you your yours yourself yourselves he him
 his himself she her hers herself it its itself they them their theirs themselves
@@ -38,7 +38,7 @@ TOKENIZER_RULES: tuple[tuple[str, str], ...] = (
 LETTERS_PATTERN = r"^\p{L}+$"
 ASCII_LETTERS_PATTERN = r"^[a-z]+$"
 
-# Query cleaning of the original search: these characters become spaces ...
+# Query cleaning of the legacy search mode: these characters become spaces ...
 QUERY_SPACE_CHARS = "-()#"
 # ... and these are deleted.
 QUERY_DELETE_CHARS = "\"?!,.';:"
@@ -71,7 +71,7 @@ def letter_token_array(text: Column, ascii_only: bool = False) -> Column:
 
 
 def clean_query_words(line: Column) -> Column:
-    """Distinct words of a query line under the original search's cleaning rules."""
+    """Distinct words of a query line under the legacy search's cleaning rules."""
     s = F.translate(F.lower(F.coalesce(line, F.lit(""))),
                     QUERY_SPACE_CHARS + QUERY_DELETE_CHARS, " " * len(QUERY_SPACE_CHARS))
     words = F.filter(F.split(s, WHITESPACE_PATTERN), lambda w: w != "")

@@ -2,7 +2,7 @@
 
 Two searches share one plan shape:
 
-* **literal search** keeps the original search's semantics: a query line is the
+* **literal search** is the legacy search mode kept for compatibility: a query line is the
   set of its cleaned words, unknown words are ignored, and the answer is the
   intersection of the matched words' ``(doc_id, pos)`` locations with no offset;
 * **phrase search** analyzes the line like a document and finds every start
@@ -136,7 +136,7 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
 
 
 def literal_search(word_sets: DataFrame, postings: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., doc_id, pos): the original search's answer for each line."""
+    """(keys..., doc_id, pos): the legacy search's answer for each line."""
     sets = word_sets.select(*keys, F.array_sort("words").alias("qkey"))
     distinct = sets.select("qkey").where(F.size("qkey") > 0).distinct()
     qt = distinct.select("qkey", F.lit(0).alias("q_off"), F.explode("qkey").alias("term"))

@@ -2,7 +2,7 @@
 
 An index may be built incrementally as segments ``(segment_id, term, doc_id,
 positions)``, later segments having larger ids. Merging concatenates all
-segments' postings per term (duplicates kept, as the original search does);
+segments' postings per term (duplicates kept, as legacy search expects);
 compaction keeps, for each document, only the rows of its latest segment.
 """
 

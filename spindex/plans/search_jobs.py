@@ -83,7 +83,7 @@ def intersect_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original search's answer: intersected locations of the matched words."""
+    """The legacy search's answer: intersected locations of the matched words."""
     sets = sr.query_word_sets(query_lines(spark, data_dir), LINE_KEYS)
     return sr.literal_search(sets, _file_index(spark, data_dir), LINE_KEYS)
 
@@ -109,7 +109,7 @@ NOT_FOUND = "Phrase NOT Found"
 
 
 def search_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The original search's printout as rows: each line, then its locations or 'Phrase NOT Found'.
+    """The legacy search's printout as rows: each line, then its locations or 'Phrase NOT Found'.
 
     out_no numbers a line's rows: 0 is the raw line, then the not-found message
     or one 'doc : pos' row per literal hit ordered by doc_id and pos. Ranks come
