@@ -59,7 +59,7 @@ class AnalyzerSettings:
 
 def load_stop_words(stop_words: DataFrame) -> DataFrame:
     """Clean a (word, list_name) table: trim, lowercase, drop empty or null, dedupe."""
-    w = F.lower(F.trim(F.col("word")))
+    w = F.lower(F.regexp_replace(F.col("word"), r"(?U)^\s+|\s+$", ""))
     return (stop_words.select("list_name", w.alias("word"))
             .where(F.col("word").isNotNull() & (F.col("word") != "") & F.col("list_name").isNotNull())
             .distinct())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindex.operators import normalize as nz
 from spindex.operators.analysis import raw_tokens, spread_small_input
+from spindex.plans.analysis_jobs import _TOKENS_CTE
 from spindex.plans.common import analyzer, document_corpus
 from spindex.sources.tables import read_table
 
@@ -49,3 +50,17 @@ def lemmatize_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised tokens replaced by their verb lemma from the lexicon tables."""
     return nz.lemmatize_verbs(normalize_tokens(spark, data_dir), read_table(spark, data_dir, "verb_lexicon"),
                               read_table(spark, data_dir, "verb_exceptions"))
+
+
+# Reference SQL (DuckDB dialect) for the expression-only steps over raw tokens.
+
+RAW_TOKENS_SQL = _TOKENS_CTE.format(text="text")
+
+TOKEN_LOWERCASE_SQL = "SELECT doc_id, tok_idx, lower(token) AS token FROM (" + RAW_TOKENS_SQL + ")"
+
+STRIP_PUNCTUATION_SQL = """
+SELECT doc_id, tok_idx, token FROM (
+  SELECT doc_id, tok_idx, regexp_replace(token, '[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]', '', 'g') AS token
+  FROM (""" + RAW_TOKENS_SQL + """)
+) WHERE token <> ''
+"""

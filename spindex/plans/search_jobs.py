@@ -139,3 +139,15 @@ def search_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     if out_path:
         report.orderBy(*LINE_KEYS, "out_no").select("text").write.mode("errorifexists").text(out_path)
     return report
+
+
+# Reference SQL (DuckDB dialect): the legacy cleaning of query lines into word sets.
+QUERY_TERMS_SQL = """
+WITH w AS (
+  SELECT DISTINCT batch_id, line_no,
+         unnest(regexp_split_to_array(translate(lower(coalesce(line, '')), '-()#"?!,.'';:', '    '),
+                '[\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+')) AS term
+  FROM query_batches
+)
+SELECT DISTINCT batch_id, line_no, term FROM w WHERE term <> ''
+"""
