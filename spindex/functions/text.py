@@ -57,7 +57,9 @@ def token_array(text: Column) -> Column:
     s = F.concat(text, F.lit(" "))
     for pattern, replacement in TOKENIZER_RULES:
         s = F.regexp_replace(s, pattern, replacement)
-    return F.filter(F.split(s, " "), lambda t: t != "")
+    # trim removes only U+0020, so the runs of spaces are exactly the separators
+    s = F.trim(s)
+    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, " +"))
 
 
 def is_letters(token: Column, ascii_only: bool = False) -> Column:
@@ -70,6 +72,7 @@ def letter_token_array(text: Column, ascii_only: bool = False) -> Column:
     return F.filter(token_array(lowercase(text)), lambda t: is_letters(t, ascii_only))
 
 
+
 def clean_query_words(line: Column) -> Column:
     """Distinct words of a query line under the legacy search's cleaning rules."""
     s = F.translate(F.lower(F.coalesce(line, F.lit(""))),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spindex.session import materialize
 
 from spindex.functions.porter import stem_porter_chain
-from spindex.functions.text import DEFAULT_STOP_WORDS, letter_token_array, token_array
+from spindex.functions.text import DEFAULT_STOP_WORDS, is_letters, token_array
 
 # Vocabularies up to this many rows are broadcast to the occurrence side.
 VOCABULARY_BROADCAST_ROWS = 1_000_000
@@ -92,18 +92,18 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 def doc_token_arrays(docs: DataFrame, settings: AnalyzerSettings, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """(doc_id, toks): the letter tokens of each lowercased text, in order."""
+    """(doc_id, toks): every token of each lowercased text, in order (tok_idx = array index)."""
     docs = spread_small_input(docs)
-    return docs.select(F.col(id_col).alias("doc_id"),
-                       letter_token_array(F.col(text_col), settings.ascii_only).alias("toks"))
+    return docs.select(F.col(id_col).alias("doc_id"), token_array(F.lower(F.col(text_col))).alias("toks"))
 
 
 def raw_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                lowercase: bool = True) -> DataFrame:
     """(doc_id, tok_idx, token): every token of each text, numbered from 0."""
     text = F.lower(F.col(text_col)) if lowercase else F.col(text_col)
-    return docs.select(F.col(id_col).alias("doc_id"),
-                       F.posexplode(token_array(text)).alias("tok_idx", "token"))
+    exploded = docs.select(F.col(id_col).alias("doc_id"),
+                           F.posexplode_outer(token_array(text)).alias("tok_idx", "token"))
+    return exploded.where(F.col("token").isNotNull())
 
 
 # ---------------------------------------------------------------- vocabulary
@@ -115,6 +115,7 @@ class Vocabulary:
     table: DataFrame
     n_rows: int
     stop_tokens: tuple[str, ...] | None
+    ascii_only: bool = False
 
     def join_side(self) -> DataFrame:
         side = self.table.select("token", "stem", "is_stop")
@@ -136,22 +137,26 @@ def stem_table(words: DataFrame, settings: AnalyzerSettings) -> DataFrame:
 
 def build_vocabulary(token_arrays: DataFrame, settings: AnalyzerSettings,
                      col: str = "toks") -> Vocabulary:
-    """Stem every distinct token of ``token_arrays[col]`` once and checkpoint the map."""
-    words = token_arrays.select(F.explode(col).alias("token")).distinct()
-    table = materialize(stem_table(words, settings))
+    """Stem every distinct letter token of ``token_arrays[col]`` once and checkpoint the map."""
+    # explode_outer: an inner explode makes the optimizer infer size(toks) > 0 and
+    # push it into the scan, which would evaluate the whole tokenizer twice.
+    words = (token_arrays.select(F.explode_outer(col).alias("token"))
+             .where(is_letters(F.col("token"), settings.ascii_only)).distinct())
+    table = materialize(stem_table(words, settings), "vocabulary")
     n_rows = table.count()
     stop_df = table.where("is_stop").select("token")
     stop_rows = stop_df.limit(STOP_TOKEN_INLINE_LIMIT + 1).collect()
     stop_tokens = None if len(stop_rows) > STOP_TOKEN_INLINE_LIMIT else tuple(r.token for r in stop_rows)
-    return Vocabulary(table, n_rows, stop_tokens)
+    return Vocabulary(table, n_rows, stop_tokens, settings.ascii_only)
 
 
 # ---------------------------------------------------------------- analysis
 
 def analyze_arrays(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]) -> DataFrame:
-    """(keys..., tok_idx, term): surviving terms with their token index."""
-    occ = token_arrays.select(*keys, F.posexplode("toks").alias("tok_idx", "token"))
-    joined = occ.join(vocab.join_side(), "token")
+    """(keys..., tok_idx, term): surviving terms with their index among all tokens."""
+    occ = token_arrays.select(*keys, F.posexplode_outer("toks").alias("tok_idx", "token"))
+    letters = occ.where(is_letters(F.col("token"), vocab.ascii_only))
+    joined = letters.join(vocab.join_side(), "token")
     return joined.where(~F.col("is_stop")).select(*keys, "tok_idx", F.col("stem").alias("term"))
 
 
@@ -159,16 +164,20 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
                      pos_col: str = "pos") -> DataFrame:
     """(keys..., pos, term): surviving terms numbered 0, 1, ... per key.
 
-    When the tokens that stem to a stop word form a small set, they are removed
-    from each token array in place and ``posexplode`` numbers the survivors in the
-    same task, so no window and no shuffle by document is needed. Otherwise the
-    occurrences are joined first and numbered with ``row_number``.
+    When the tokens that stem to a stop word form a small set, each token array
+    is filtered in place (letters only, no such token) by one array lambda and
+    ``posexplode`` numbers the survivors in the same task, so no window and no
+    shuffle by document is needed. Otherwise the occurrences are joined first
+    and numbered with ``row_number``.
     """
     if vocab.stop_tokens is not None:
         stops = list(vocab.stop_tokens)
-        kept = F.filter("toks", lambda t: ~t.isin(stops)) if stops else F.col("toks")
-        occ = token_arrays.select(*keys, F.posexplode(kept).alias(pos_col, "token"))
-        joined = occ.join(vocab.join_side(), "token")
+        ascii_only = vocab.ascii_only
+
+        def keep(t: Column) -> Column:
+            return is_letters(t, ascii_only) & ~t.isin(stops) if stops else is_letters(t, ascii_only)
+        occ = token_arrays.select(*keys, F.posexplode_outer(F.filter("toks", keep)).alias(pos_col, "token"))
+        joined = occ.where(F.col("token").isNotNull()).join(vocab.join_side(), "token")
         return joined.select(*keys, pos_col, F.col("stem").alias("term"))
     analyzed = analyze_arrays(token_arrays, vocab, keys)
     order = Window.partitionBy(*keys).orderBy("tok_idx")
@@ -178,7 +187,7 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
 def analyze_texts(texts: DataFrame, settings: AnalyzerSettings, keys: list[str],
                   text_col: str) -> tuple[DataFrame, Vocabulary]:
     """Token arrays and vocabulary for a table of texts (documents or queries)."""
-    arrays = spread_small_input(texts).select(*keys, letter_token_array(F.col(text_col), settings.ascii_only).alias("toks"))
+    arrays = spread_small_input(texts).select(*keys, token_array(F.lower(F.col(text_col))).alias("toks"))
     return arrays, build_vocabulary(arrays, settings)
 
 

@@ -101,7 +101,7 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
     term is not indexed are ignored (literal search). A hit at start ``p`` needs
     each row's term at position ``p + q_off``.
     """
-    qt = materialize(qt)
+    qt = materialize(qt, "query-terms")
     post, cf = term_frequencies(postings, qt)
     rows = qt.join(cf, "term", "left")
     if require_all:
@@ -114,7 +114,7 @@ def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bo
                                         F.min(F.struct("cf", "q_off", "term")).alias("a"))
         qt = rows.select(key, "q_off", "term")
     anchors = anchors.select(key, "n", F.col("a.q_off").alias("a_off"), F.col("a.term").alias("a_term"))
-    anchors = materialize(anchors)
+    anchors = materialize(anchors, "anchors")
     anchors_b = _maybe_broadcast(anchors)
 
     cand = (post.join(anchors_b, post["term"] == anchors_b["a_term"])

@@ -53,7 +53,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/spindex-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` eagerly into the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor never recomputes the plan), computes
+    the plan exactly once, and gives later joins the table's real size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
