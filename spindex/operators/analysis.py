@@ -80,6 +80,26 @@ def settings_from_table(stop_words: DataFrame, list_name: str = "default", **kw)
 
 # ---------------------------------------------------------------- tokens
 
+REPEATED_KEY_BROADCAST_ROWS = 1_000_000
+
+
+def drop_exact_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with rows that are exact copies counted once, without shuffling whole rows.
+
+    Only the key column is shuffled to find keys that occur more than once (the
+    set is size-checked and broadcast); rows with a unique key pass through in
+    place, and only rows of repeated keys are de-duplicated.
+    """
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
+    n = repeated.limit(REPEATED_KEY_BROADCAST_ROWS + 1).count()
+    if n == 0:
+        return df
+    side = F.broadcast(repeated) if n <= REPEATED_KEY_BROADCAST_ROWS else repeated
+    unique = df.join(side, key, "left_anti")
+    copies = df.join(side, key, "left_semi").dropDuplicates()
+    return unique.unionByName(copies)
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin a scan with fewer partitions than task slots.
 

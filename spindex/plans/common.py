@@ -30,11 +30,15 @@ DOCUMENT_INDEX_SCHEMA = T.StructType([
 ])
 
 _STORED: dict[tuple[str, str, str], str] = {}
+_SETTINGS: dict[tuple[str, str], AnalyzerSettings] = {}
 
 
 def analyzer(spark: SparkSession, data_dir: str, list_name: str = "default") -> AnalyzerSettings:
-    """Default analyzer settings, with the stop words of list ``list_name``."""
-    return settings_from_table(read_table(spark, data_dir, "stop_words"), list_name)
+    """Default analyzer settings, with the stop words of list ``list_name`` (read once per process)."""
+    key = (data_dir, list_name)
+    if key not in _SETTINGS:
+        _SETTINGS[key] = settings_from_table(read_table(spark, data_dir, "stop_words"), list_name)
+    return _SETTINGS[key]
 
 
 def file_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
