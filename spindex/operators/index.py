@@ -48,8 +48,3 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     """(term, df, cf): documents containing the term and its total occurrences."""
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"),
                                         F.sum(F.size("positions")).cast("long").alias("cf"))
-
-
-def term_occurrences_from_postings(postings: DataFrame) -> DataFrame:
-    """(term, doc_id, pos): one row per stored position."""
-    return postings.select("term", "doc_id", F.explode("positions").alias("pos"))

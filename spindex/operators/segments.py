@@ -23,16 +23,6 @@ def merge_postings(segments: DataFrame) -> DataFrame:
         e["doc_id"].alias("doc_id"), e["positions"].alias("positions"))).alias("postings"))
 
 
-def merge_nested(*nested: DataFrame) -> DataFrame:
-    """Merge nested indexes (term, postings) by concatenating postings per term."""
-    flat = None
-    for n in nested:
-        f = n.select("term", F.explode("postings").alias("e"))
-        flat = f if flat is None else flat.unionByName(f)
-    merged = flat.groupBy("term").agg(F.array_sort(F.collect_list("e")).alias("postings"))
-    return merged
-
-
 def compact_segments(segments: DataFrame) -> DataFrame:
     """Rows of each document's latest segment only, one per (term, doc_id)."""
     latest = segments.groupBy("doc_id").agg(F.max("segment_id").alias("segment_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spindex.operators import changes as ch
 from spindex.operators.index import build_postings
 from spindex.plans.common import analyzer
-from spindex.session import scratch_path
+from spindex.session import materialize, scratch_path
 from spindex.sources.index_store import write_settings
 from spindex.sources.tables import read_table
 
@@ -46,17 +46,12 @@ def apply_changes_to_corpus(spark: SparkSession, changes: DataFrame, corpus_path
     """Merge cleaned changes into the bucketed corpus table; returns the winning changes."""
     corpus = spark.read.parquet(corpus_path)
     winners = ch.winning_changes(changes, corpus)
-    winners = _materialized(winners)
+    winners = materialize(winners, "winning-changes")
     ch.rewrite_buckets(corpus, ch.versions_from_changes(winners), winners.select("path"), corpus_path, "path",
                        n_buckets, ["path"])
     return winners
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    from spindex.session import materialize
-    return materialize(df)
-
-
 def update_index(spark: SparkSession, changes: DataFrame, corpus_path: str, index_path: str, log_path: str,
                  settings, n_buckets: int) -> DataFrame:
     """Apply changes not yet in the log to corpus and index; record their ids. Returns the winners."""
@@ -65,7 +60,7 @@ def update_index(spark: SparkSession, changes: DataFrame, corpus_path: str, inde
         fresh = changes.join(applied, "change_id", "left_anti")
     except Exception:
         fresh = changes
-    fresh = _materialized(fresh)
+    fresh = materialize(fresh, "fresh-changes")
     winners = apply_changes_to_corpus(spark, fresh, corpus_path, n_buckets)
     upserted = winners.where(F.col("op") == "upsert").select(F.col("path").alias("doc_id"), F.col("content").alias("text"))
     postings, _ = build_postings(upserted, settings)
