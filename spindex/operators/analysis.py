@@ -155,14 +155,23 @@ def stem_table(words: DataFrame, settings: AnalyzerSettings) -> DataFrame:
     return stems.select("token", "stem", is_stop.alias("is_stop"))
 
 
-def build_vocabulary(token_arrays: DataFrame, settings: AnalyzerSettings,
-                     col: str = "toks") -> Vocabulary:
-    """Stem every distinct letter token of ``token_arrays[col]`` once and checkpoint the map."""
+def vocabulary_table(token_arrays: DataFrame, settings: AnalyzerSettings, col: str = "toks") -> DataFrame:
+    """(token, stem, is_stop) for every distinct letter token of ``token_arrays[col]`` (not materialised)."""
     # explode_outer: an inner explode makes the optimizer infer size(toks) > 0 and
     # push it into the scan, which would evaluate the whole tokenizer twice.
     words = (token_arrays.select(F.explode_outer(col).alias("token"))
              .where(is_letters(F.col("token"), settings.ascii_only)).distinct())
-    table = materialize(stem_table(words, settings), "vocabulary")
+    return stem_table(words, settings)
+
+
+def build_vocabulary(token_arrays: DataFrame, settings: AnalyzerSettings,
+                     col: str = "toks") -> Vocabulary:
+    """Stem every distinct letter token of ``token_arrays[col]`` once and checkpoint the map."""
+    return measured_vocabulary(materialize(vocabulary_table(token_arrays, settings, col), "vocabulary"), settings)
+
+
+def measured_vocabulary(table: DataFrame, settings: AnalyzerSettings) -> Vocabulary:
+    """Wrap a stored (token, stem, is_stop) table with its row count and small stop-token set."""
     n_rows = table.count()
     stop_df = table.where("is_stop").select("token")
     stop_rows = stop_df.limit(STOP_TOKEN_INLINE_LIMIT + 1).collect()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.operators import changes as ch
-from spindex.operators.index import build_postings
+from spindex.operators.analysis import doc_token_arrays, measured_vocabulary, positioned_terms, vocabulary_table
+from spindex.operators.index import build_postings, postings_from_occurrences
 from spindex.plans.common import analyzer
 from spindex.session import materialize, scratch_path
 from spindex.sources.index_store import write_settings
@@ -110,30 +111,47 @@ def resumable_build(spark: SparkSession, corpus_path: str, root: str, settings,
     scratch (its folder is overwritten). ``max_chunks`` stops after that many
     buckets, as an interrupted run would.
     """
-    done_path, index_path = f"{root}/done", f"{root}/index"
+    done_path, index_path, vocab_path = f"{root}/done", f"{root}/index", f"{root}/vocabulary"
     try:
         done = {r.bucket for r in spark.read.parquet(done_path).select("bucket").distinct().collect()}
     except Exception:
         done = set()
     corpus = spark.read.parquet(corpus_path)
-    built = 0
-    for b in range(n_buckets):
-        if b in done:
-            continue
-        if max_chunks is not None and built >= max_chunks:
-            break
-        docs = corpus.where((F.col("bucket") == b) & ~F.col("deleted")).select(
-            F.col("path").alias("doc_id"), F.col("content").alias("text"))
-        postings, _ = build_postings(docs, settings)
+    live = corpus.where(~F.col("deleted"))
+    pending = [b for b in range(n_buckets) if b not in done]
+    if max_chunks is not None:
+        pending = pending[:max_chunks]
+    if pending:
+        vocab = _corpus_vocabulary(spark, live, vocab_path, settings)
+    for b in pending:
+        docs = live.where(F.col("bucket") == b).select(F.col("path").alias("doc_id"), F.col("content").alias("text"))
+        occ = positioned_terms(doc_token_arrays(docs, settings), vocab, ["doc_id"])
+        postings = postings_from_occurrences(occ)
         postings.sortWithinPartitions(*INDEX_SORT).write.mode("overwrite").parquet(f"{index_path}/bucket={b}")
-        spark.createDataFrame([(b,)], "bucket int").write.mode("append").parquet(done_path)
-        built += 1
+        spark.range(1).select(F.lit(b).cast("int").alias("bucket")).write.mode("append").parquet(done_path)
     try:
         return spark.read.parquet(index_path).select("term", "doc_id", "positions")
     except Exception:
         return spark.createDataFrame([], "term string, doc_id string, positions array<int>")
 
 
+def _corpus_vocabulary(spark: SparkSession, live: DataFrame, path: str, settings):
+    """The vocabulary of the whole live corpus, stored once under the build's root.
+
+    Every chunk joins against this one table, so no chunk repeats the stemming
+    pass; a resumed run reads it back. A folder left by an interrupted write
+    has no committed files and is rebuilt.
+    """
+    try:
+        table = spark.read.parquet(path)
+    except Exception:
+        arrays = doc_token_arrays(live.select(F.col("path").alias("doc_id"), F.col("content").alias("text")),
+                                  settings)
+        vocabulary_table(arrays, settings).write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    return measured_vocabulary(table, settings)
+
+
 def resume_index_build(spark: SparkSession, data_dir: str, root: str | None = None,
                        n_buckets: int = N_BUCKETS, max_chunks: int | None = None) -> DataFrame:
     """Build (or finish building) the file index in restartable per-bucket chunks.

@@ -13,6 +13,7 @@ unless a mode says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindex.operators.analysis import AnalyzerSettings
@@ -21,7 +22,7 @@ SETTINGS_DIR = "_analyzer"
 
 
 def write_settings(spark: SparkSession, path: str, settings: AnalyzerSettings) -> None:
-    (spark.createDataFrame([(settings.to_json(),)], "value string").coalesce(1)
+    (spark.range(1).select(F.lit(settings.to_json()).alias("value"))
      .write.mode("overwrite").text(f"{path}/{SETTINGS_DIR}"))
 
 
