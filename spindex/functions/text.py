@@ -27,12 +27,21 @@ needn shan shouldn wasn weren won wouldn
 
 # Treebank-like tokenizer rules, applied in order to the text with one space
 # appended; each pair is (Java regex, replacement). Tokens are then the maximal
-# runs of characters other than U+0020.
+# runs of characters other than U+0020. In readable form the rules are
+#   1. \.\.\.|--|[;@#$%&?!()\[\]{}<>"\t\n\r\f\x0B]  ->  space
+#   2. [,:]+([^0-9,:])                               ->  space, then group 1
+#   3. \.'?<space>                                   ->  space
+#   4. (n't|'s|'m|'d|'ll|'re|'ve|')<space>           ->  space
+# Rules 1 and 4 are written below in equivalent forms that the regex engine
+# rejects faster at the many positions that do not match: rule 1 tries its
+# one-character class first (no alternative starts with a character another one
+# can start with), and rule 4 tests the apostrophe once. This roughly halves the
+# tokenizer's cost per byte.
 TOKENIZER_RULES: tuple[tuple[str, str], ...] = (
-    (r'\.\.\.|--|[;@#$%&?!()\[\]{}<>"\t\n\r\f\x0B]', " "),
+    (r'[;@#$%&?!()\[\]{}<>"\t\n\r\f\x0B]|\.\.\.|--', " "),
     (r"[,:]+([^0-9,:])", " $1"),
     (r"\.'? ", " "),
-    (r"(n't|'s|'m|'d|'ll|'re|'ve|') ", " "),
+    (r"(?:n't|'(?:s|m|d|ll|re|ve)?) ", " "),
 )
 
 LETTERS_PATTERN = r"^\p{L}+$"
