@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,11 +219,29 @@ def stem_porter_chain(df: DataFrame, token_col: str = "token", stem_col: str = "
     on the stem, so the optimizer never inlines the step chain into a predicate.
     """
     others = [c for c in df.columns if c != stem_col]
+    mark, steps, finish = _chain_columns()
     out = df.select(*others, F.lower(F.col(token_col)).alias("__low"))
-    out = out.select(*others, "__low", mark_consonant_y(F.col("__low")).alias("__w"))
-    for step in STEPS:
-        out = out.select(*others, "__low", step(F.col("__w")).alias("__w"))
-    return out.select(*others, _finish(F.col("__low"), F.col("__w")).alias(stem_col))
+    out = out.select(*others, "__low", mark.alias("__w"))
+    for step in steps:
+        out = out.select(*others, "__low", step.alias("__w"))
+    return out.select(*others, finish.alias(stem_col))
+
+
+_CHAIN_COLUMNS: dict[int, tuple[Column, tuple[Column, ...], Column]] = {}
+
+
+def _chain_columns() -> tuple[Column, tuple[Column, ...], Column]:
+    """The chain's step expressions over the fixed columns ``__low`` and ``__w``.
+
+    Building them takes a few thousand calls into the JVM (seconds of driver
+    time), and they do not depend on the input table, so they are built once
+    per JVM and reused by every vocabulary job.
+    """
+    key = id(SparkContext._jvm)
+    if key not in _CHAIN_COLUMNS:
+        low, w = F.col("__low"), F.col("__w")
+        _CHAIN_COLUMNS[key] = (mark_consonant_y(low), tuple(step(w) for step in STEPS), _finish(low, w))
+    return _CHAIN_COLUMNS[key]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
