@@ -3,7 +3,8 @@
 The Python side re-implements the analysis from its written rules (Python ``re``
 with the readable tokenizer rules, ``str.isalpha`` for letters, the test suite's
 own Porter stemmer, stop words read with pandas) and builds the index and the
-phrase matches by brute force over the smallest tables. Nothing on that side
+phrase matches by brute force over the smallest tables and over their small copy
+with nulls, repeated rows and repeated keys. Nothing on that side
 uses Spark or the library.
 """
 
@@ -59,22 +60,31 @@ def py_postings(seqs):
 
 def py_phrase_hits(queries, seqs):
     """{(query key, doc_id, start)} for each query key and its analyzed terms."""
+    starts = defaultdict(list)
+    for doc_id, seq in seqs.items():
+        for p, term in enumerate(seq):
+            starts[term].append((doc_id, p))
     hits = set()
     for key, terms in queries:
         if not terms:
             continue
         n = len(terms)
-        for doc_id, seq in seqs.items():
-            for p in range(len(seq) - n + 1):
-                if seq[p:p + n] == terms:
-                    hits.add((*key, doc_id, p))
+        for doc_id, p in starts.get(terms[0], ()):
+            if seqs[doc_id][p:p + n] == terms:
+                hits.add((*key, doc_id, p))
     return hits
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    """The smallest tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def tables(sf0001):
+def tables(folder):
     def read(name):
-        return pd.read_parquet(os.path.join(sf0001, f"{name}.parquet"))
+        return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
     sw = read("stop_words")
     words = sw[sw.list_name == "default"].word.dropna().str.strip().str.lower()
     stops = set(words[words != ""])
@@ -103,58 +113,58 @@ def query_phrases(tables):
             for b, n, line in zip(qb.batch_id, qb.line_no, qb.line)]
 
 
-def test_file_index_equals_python_index(spark, sf0001, file_seqs):
-    got = {(r.term, r.doc_id): tuple(r.positions) for r in index_jobs.build_index(spark, sf0001).collect()}
+def test_file_index_equals_python_index(spark, folder, file_seqs):
+    got = {(r.term, r.doc_id): tuple(r.positions) for r in index_jobs.build_index(spark, folder).collect()}
     assert got == py_postings(file_seqs) and got
 
 
-def test_documents_index_equals_python_index(spark, sf0001, doc_seqs):
+def test_documents_index_equals_python_index(spark, folder, doc_seqs):
     want = py_postings(doc_seqs)
-    got = {(r.term, r.doc_id): tuple(r.positions) for r in index_jobs.build_index_documents(spark, sf0001).collect()}
+    got = {(r.term, r.doc_id): tuple(r.positions) for r in index_jobs.build_index_documents(spark, folder).collect()}
     assert got == want and got
     compressed = {(r.term, r.doc_id): tuple(r.positions)
-                  for r in index_jobs.compress_positions(spark, sf0001).collect()}
+                  for r in index_jobs.compress_positions(spark, folder).collect()}
     assert compressed == want
 
 
-def test_positions_and_occurrences_equal_python_sequences(spark, sf0001, doc_seqs):
+def test_positions_and_occurrences_equal_python_sequences(spark, folder, doc_seqs):
     want = {(d, p, t) for d, seq in doc_seqs.items() for p, t in enumerate(seq)}
-    got = [(r.doc_id, r.pos, r.term) for r in index_jobs.token_positions(spark, sf0001).collect()]
+    got = [(r.doc_id, r.pos, r.term) for r in index_jobs.token_positions(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want
-    occ = [(r.doc_id, r.pos, r.term) for r in index_jobs.term_occurrences(spark, sf0001).collect()]
+    occ = [(r.doc_id, r.pos, r.term) for r in index_jobs.term_occurrences(spark, folder).collect()]
     assert len(occ) == len(want) and set(occ) == want
 
 
-def test_term_postings_equal_python_occurrence_lists(spark, sf0001, doc_seqs):
+def test_term_postings_equal_python_occurrence_lists(spark, folder, doc_seqs):
     want = defaultdict(list)
     for d, seq in doc_seqs.items():
         for p, t in enumerate(seq):
             want[t].append((d, p))
     got = {r.term: ([(o.doc_id, o.pos) for o in r.occurrences], r.n)
-           for r in index_jobs.term_postings(spark, sf0001).collect()}
+           for r in index_jobs.term_postings(spark, folder).collect()}
     assert got == {t: (sorted(v), len(v)) for t, v in want.items()}
 
 
-def test_statistics_and_top_terms_equal_python_counts(spark, sf0001, file_seqs):
+def test_statistics_and_top_terms_equal_python_counts(spark, folder, file_seqs):
     cf = Counter(t for seq in file_seqs.values() for t in seq)
     df = Counter(t for seq in file_seqs.values() for t in set(seq))
-    stats = {r.term: (r.df, r.cf) for r in index_jobs.term_statistics(spark, sf0001).collect()}
+    stats = {r.term: (r.df, r.cf) for r in index_jobs.term_statistics(spark, folder).collect()}
     assert stats == {t: (df[t], cf[t]) for t in cf}
     ranked = sorted(cf, key=lambda t: (-cf[t], t))[:100]
-    top = [(r.rank, r.term, r.cf, r.df) for r in index_jobs.top_terms(spark, sf0001).orderBy("rank").collect()]
+    top = [(r.rank, r.term, r.cf, r.df) for r in index_jobs.top_terms(spark, folder).orderBy("rank").collect()]
     assert top == [(i + 1, t, cf[t], df[t]) for i, t in enumerate(ranked)]
 
 
-def test_nested_index_equals_python_postings(spark, sf0001, file_seqs):
+def test_nested_index_equals_python_postings(spark, folder, file_seqs):
     want = defaultdict(list)
     for (term, doc_id), positions in py_postings(file_seqs).items():
         want[term].append((doc_id, positions))
     got = {r.term: [(e.doc_id, tuple(e.positions)) for e in r.postings]
-           for r in index_jobs.index_nested(spark, sf0001).collect()}
+           for r in index_jobs.index_nested(spark, folder).collect()}
     assert got == {t: sorted(v) for t, v in want.items()}
 
 
-def test_doc_statistics_equal_python_counts(spark, sf0001, tables):
+def test_doc_statistics_equal_python_counts(spark, folder, tables):
     t, stops = tables
     tf = t["text_files"].drop_duplicates("path")
     want = {}
@@ -162,41 +172,41 @@ def test_doc_statistics_equal_python_counts(spark, sf0001, tables):
         terms = py_terms(content, stops)
         want[path] = (len(py_tokens(content)), len(terms), len(set(terms)))
     got = {r.doc_id: (r.n_tokens, r.n_terms, r.n_distinct_terms)
-           for r in analysis_jobs.doc_statistics(spark, sf0001).collect()}
+           for r in analysis_jobs.doc_statistics(spark, folder).collect()}
     assert got == want
 
 
-def test_query_phrase_terms_equal_python_analysis(spark, sf0001, query_phrases):
+def test_query_phrase_terms_equal_python_analysis(spark, folder, query_phrases):
     want = {(*key, i, term) for key, terms in query_phrases for i, term in enumerate(terms)}
-    got = [(r.batch_id, r.line_no, r.q_off, r.term) for r in search_jobs.query_phrase_terms(spark, sf0001).collect()]
+    got = [(r.batch_id, r.line_no, r.q_off, r.term) for r in search_jobs.query_phrase_terms(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want
 
 
-def test_search_phrase_equals_python_sliding_window(spark, sf0001, file_seqs, query_phrases):
+def test_search_phrase_equals_python_sliding_window(spark, folder, file_seqs, query_phrases):
     want = py_phrase_hits(query_phrases, file_seqs)
-    got = [(r.batch_id, r.line_no, r.doc_id, r.pos) for r in search_jobs.search_phrase(spark, sf0001).collect()]
+    got = [(r.batch_id, r.line_no, r.doc_id, r.pos) for r in search_jobs.search_phrase(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want and want
 
 
-def test_phrase_hit_counts_equal_python_counts(spark, sf0001, file_seqs, query_phrases):
+def test_phrase_hit_counts_equal_python_counts(spark, folder, file_seqs, query_phrases):
     hits = py_phrase_hits(query_phrases, file_seqs)
     want = {}
     for key, terms in query_phrases:
         mine = [h for h in hits if h[:2] == key]
         want[key] = (len(terms), len(mine), len({h[2] for h in mine}))
     got = {(r.batch_id, r.line_no): (r.n_terms, r.n_hits, r.n_docs)
-           for r in search_jobs.phrase_hit_counts(spark, sf0001).collect()}
+           for r in search_jobs.phrase_hit_counts(spark, folder).collect()}
     assert got == want
 
 
-def test_document_searches_equal_python_sliding_window(spark, sf0001, tables, doc_seqs, query_phrases):
+def test_document_searches_equal_python_sliding_window(spark, folder, tables, doc_seqs, query_phrases):
     want = py_phrase_hits(query_phrases, doc_seqs)
     got = [(r.batch_id, r.line_no, r.doc_id, r.pos)
-           for r in search_jobs.search_phrase_documents(spark, sf0001).collect()]
+           for r in search_jobs.search_phrase_documents(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want
     t, stops = tables
     bench = t["benchmark"].drop_duplicates(["item_id", "text"])
     passages = [((int(i),), py_terms(text, stops)) for i, text in zip(bench.item_id, bench.text)]
     want = py_phrase_hits(passages, doc_seqs)
-    got = [(r.item_id, r.doc_id, r.pos) for r in search_jobs.search_benchmark_passages(spark, sf0001).collect()]
+    got = [(r.item_id, r.doc_id, r.pos) for r in search_jobs.search_benchmark_passages(spark, folder).collect()]
     assert len(got) == len(want) and set(got) == want and want
