@@ -9,71 +9,14 @@ uses Spark or the library.
 """
 
 import os
-import re
 from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
-from porter_oracle import stem as oracle_stem
+from python_analyzer import py_index, py_phrase_hits, py_postings, py_read_stops, py_terms, py_tokens
 from spindex.plans import analysis_jobs, index_jobs, search_jobs
 
-RULES = (
-    (r'\.\.\.|--|[;@#$%&?!()\[\]{}<>"\t\n\r\f\x0b]', " "),
-    (r"[,:]+([^0-9,:])", r" \1"),
-    (r"\.'? ", " "),
-    (r"(n't|'s|'m|'d|'ll|'re|'ve|') ", " "),
-)
-
-
-def py_tokens(text):
-    if text is None:
-        return []
-    s = text.lower() + " "
-    for pattern, replacement in RULES:
-        s = re.sub(pattern, replacement, s)
-    return [t for t in s.split(" ") if t]
-
-
-def py_terms(text, stops):
-    stems = [oracle_stem(t) for t in py_tokens(text) if t.isalpha()]
-    return [s for s in stems if s not in stops]
-
-
-def py_index(docs, stops):
-    """{doc_id: [term at pos 0, 1, ...]} for documents with at least one term."""
-    out = {}
-    for doc_id, text in docs:
-        terms = py_terms(text, stops)
-        if terms:
-            out[doc_id] = terms
-    return out
-
-
-def py_postings(seqs):
-    post = defaultdict(list)
-    for doc_id, terms in seqs.items():
-        for pos, term in enumerate(terms):
-            post[(term, doc_id)].append(pos)
-    return {k: tuple(v) for k, v in post.items()}
-
-
-def py_phrase_hits(queries, seqs):
-    """{(query key, doc_id, start)} for each query key and its analyzed terms."""
-    starts = defaultdict(list)
-    for doc_id, seq in seqs.items():
-        for p, term in enumerate(seq):
-            starts[term].append((doc_id, p))
-    hits = set()
-    for key, terms in queries:
-        if not terms:
-            continue
-        n = len(terms)
-        for doc_id, p in starts.get(terms[0], ()):
-            if seqs[doc_id][p:p + n] == terms:
-                hits.add((*key, doc_id, p))
-    return hits
-
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
@@ -85,9 +28,7 @@ def folder(request, data_root):
 def tables(folder):
     def read(name):
         return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
-    sw = read("stop_words")
-    words = sw[sw.list_name == "default"].word.dropna().str.strip().str.lower()
-    stops = set(words[words != ""])
+    stops = py_read_stops(read("stop_words"))
     return {name: read(name) for name in ("text_files", "documents", "query_batches", "benchmark")}, stops
 
 
