@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindex.llm.embeddings import link_embeddings
+from spindex.llm.lines import remove_repeated_lines
+from spindex.llm.neardup import near_duplicates
+from spindex.llm.packing import pack_documents
 from spindex.llm.quality import fit_quality, quality_score
-from spindex.llm.rules import apply_rules
+from spindex.llm.rules import apply_rules, words_of
+from spindex.llm.substrings import remove_repeats
 from spindex.llm.toxicity import fit_toxicity, toxicity_score
+from spindex.llm.warc import read_packages, write_packages
+from spindex.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +47,37 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts, distances to the language's histograms and the verdict for every document."""
     return apply_rules(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words, words removed as part of an earlier document's 50-word passage, and the SHA-256 of the kept words."""
+    cut = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.array_join(words_of(F.coalesce("text", F.lit(""))), " ")
+    return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: five-word shingles, Jaccard similarity of 0.75 or more."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def find_near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings: equal labels, cosine of 0.98 or more."""
+    return link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of 512 to 4,096 tokens that hold every word of all documents once."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC packages, read these back and list every record."""
+    folder = scratch_path(spark, "warc")
+    packages = write_packages(_table(spark, data_dir, "pages"), folder)
+    return read_packages(spark, packages, folder, with_payload=False).drop("payload", "url")
+
+
+def remove_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, text, removed_lines): all documents without the lines that nearly repeat an earlier one."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
