@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from spindex.llm.embeddings import link_embeddings
 from spindex.llm.lines import remove_repeated_lines
 from spindex.llm.neardup import near_duplicates
 from spindex.llm.packing import pack_documents
+from spindex.llm.pieces import decode, encode, load_pieces
 from spindex.llm.quality import fit_quality, quality_score
 from spindex.llm.rules import apply_rules, words_of
 from spindex.llm.substrings import remove_repeats
@@ -81,3 +84,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, text, removed_lines): all documents without the lines that nearly repeat an earlier one."""
     return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, tokens, round_trip): SentencePiece ids of every document, and whether they decode to its text.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = _table(spark, data_dir, "documents").select("doc_id", "text", encode("text", pieces).alias("tokens"))
+    return rows.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", decode("tokens", pieces).eqNullSafe(F.col("text")).alias("round_trip"))
