@@ -3,8 +3,8 @@
 A document's MinHash samples give its band keys and, folded into a bitmap by
 parity, its odd sketch. Documents that share a band key are compared in blocks of
 bounded size by the population count of their sketches' XOR. Only the best partner of
-each document outside its own group is tested on full sets at first; when groups no longer
-grow that way, all remaining pairs that may be similar are tested. Copies count as one document,
+each document outside its own group is tested on full sets at first; when groups hardly
+grow that way any more, all remaining pairs that may be similar are tested. Copies count as one document,
 and large groups are never expanded into all their pairs.
 
 A pair at the threshold itself shares no band with a probability of about 1 in a million,
@@ -28,12 +28,12 @@ from spindex.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 51, 5
-SKETCH_WORDS = 16
+SAMPLES, SKETCH_WORDS = 512, 32
 BLOCK_ROWS = 512
 
 _rng = np.random.default_rng(77)
-_FACTORS = _rng.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=U64) | U64(1)
-_MASKS = _rng.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=U64)
+_FACTORS = _rng.integers(1, 1 << 63, SAMPLES, dtype=U64) | U64(1)
+_MASKS = _rng.integers(1, 1 << 63, SAMPLES, dtype=U64)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -45,7 +45,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _samples(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(len(_FACTORS), np.iinfo(U64).max, U64)
+    least = np.full(SAMPLES, np.iinfo(U64).max, U64)
     for begin in range(0, len(shingles), 256):
         part = shingles[begin:begin + 256]
         np.minimum(least, ((part[:, None] ^ _MASKS) * _FACTORS).min(axis=0), out=least)
@@ -54,26 +54,27 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sames, bands, sketches = [], [], [], []
-        for shingles in shingle_sets(batch["text"]):
-            samples = mix(_samples(shingles) + np.arange(len(_FACTORS), dtype=U64))
-            bits = np.bincount((samples >> U64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-            sizes.append(len(shingles))
-            sames.append(int(np.bitwise_xor.reduce(mix(shingles + U64(9)), initial=U64(0)).astype(np.int64)))
-            keys = hash_windows(samples, BAND_ROWS)[::BAND_ROWS]
-            bands.append(mix(keys + np.arange(BANDS, dtype=U64)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
-            sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
-        yield pa.record_batch({"id": batch["id"], "n": pa.array(sizes, pa.int64()), "same": pa.array(sames, pa.int64()),
-                               "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
+        for begin, part in slices(batch["text"], 2 << 20):
+            sizes, sames, bands, sketches = [], [], [], []
+            for shingles in shingle_sets(part):
+                samples = mix(_samples(shingles) + np.arange(SAMPLES, dtype=U64))
+                bits = np.bincount((samples >> U64(53)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+                sizes.append(len(shingles))
+                sames.append(int(np.bitwise_xor.reduce(mix(shingles + U64(9)), initial=U64(0)).astype(np.int64)))
+                keys = hash_windows(samples[:BANDS * BAND_ROWS], BAND_ROWS)[::BAND_ROWS]
+                bands.append(mix(keys + np.arange(BANDS, dtype=U64)).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+            yield pa.record_batch({"id": batch["id"].slice(begin, len(part)), "n": pa.array(sizes, pa.int64()), "same": pa.array(sames, pa.int64()),
+                                   "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
 
 def most_different_bits(similarity: float) -> float:
     """The expected population count of the XOR of two odd sketches at this similarity."""
     bits = 64 * SKETCH_WORDS
-    return bits / 2 * (1 - math.exp(-4 * len(_FACTORS) * (1 - similarity) / bits))
+    return bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / bits))
 
 
-def _likely_pairs(most_bits: float, every: bool):
+def _likely_pairs(similarity: float, most_bits: float, every: bool):
     """From blocks of documents that share a band: pairs of different groups whose sketches are close; each document's closest, or all."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[list[np.ndarray]] = [[], [], []]
@@ -86,15 +87,17 @@ def _likely_pairs(most_bits: float, every: bool):
 
         waiting = 0
         for rows in groups(batches):
-            side, ids, component = (rows[name].to_numpy() for name in ("side", "id", "component"))
+            side, ids, component, n = (rows[name].to_numpy() for name in ("side", "id", "component", "n"))
             if (component == component[0]).all():
                 continue
             sketch = rows["sketch"].flatten().to_numpy().view(U64).reshape(-1, SKETCH_WORDS)
+            marks, number = rows["marks"].flatten().to_numpy().reshape(-1, BANDS), rows["number"][0].as_py()
             crossing = (side != side[0]).any()
             for begin in range(0, len(ids), 64):
                 mine = slice(begin, begin + 64)
                 bits = np.bitwise_count(sketch[mine, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
                 bits[component[mine, None] == component[None]] = 1 << 20
+                bits[np.minimum(n[mine, None], n) < similarity * np.maximum(n[mine, None], n)] = 1 << 20
                 if crossing:
                     bits[side[mine, None] == side[None]] = 1 << 20
                 if every:
@@ -103,6 +106,8 @@ def _likely_pairs(most_bits: float, every: bool):
                     j = bits.argmin(axis=1)
                     i = np.flatnonzero(bits[np.arange(len(j)), j] <= most_bits)
                     j = j[i]
+                first = (marks[mine][i] == marks[j]).argmax(axis=1) == number  # other bands propose the pair no second time
+                i, j = i[first], j[first]
                 for x, values in zip(out, (ids[mine][i], ids[j], bits[i, j]), strict=True):
                     x.append(values)
                 waiting += len(i)
@@ -120,7 +125,7 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": batch["id"].slice(begin, len(part)), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75, slack: float = 0.12) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75, slack: float = 0.08) -> DataFrame:
     """(``id_col``, n_shingles, component_id, kept): groups of documents linked by a Jaccard similarity of at least ``similarity``.
 
     Ids are unique integers; component_id is the smallest id that links lead to, and kept marks that document. Documents
@@ -131,17 +136,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = materialize(texts.mapInArrow(_describe, "id long, n long, same long, bands array<long>, sketch array<long>"), "sketches")
     firsts = described.where("n > 0").groupBy("n", "same").agg(F.min("id").alias("first"))
     single = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = single.select("id", F.explode("bands").alias("band"))
+    keys = single.select("id", F.posexplode("bands").alias("number", "band"))
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = materialize(keys.join(shared, "band"), "bands")
-    placed = place_in_blocks(members, "band", "members", F.col("id"), BLOCK_ROWS).select("id", "side", "key")
-    sketches = materialize(single.join(members.select("id").distinct(), "id", "left_semi").select("id", "sketch"), "sketches")
+    placed = place_in_blocks(members, "band", "members", F.col("id"), BLOCK_ROWS).select("id", "number", "side", "key")
+    sketches = materialize(single.join(members.select("id").distinct(), "id", "left_semi").select(
+        "id", "n", "sketch", F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("marks")), "sketches")
     empty = docs.sparkSession.createDataFrame([], "a long, b long")
     links, labels, sets = empty, empty.select(F.col("a").alias("id"), F.col("b").alias("component_id")), None
-    for every in (False, False, True):
-        rows = placed.join(sketches.join(labels, "id", "left").select("id", F.coalesce("component_id", "id").alias("component"), "sketch"), "id")
-        pairs = rows.select("key", "side", "id", "component", "sketch").repartition("key").sortWithinPartitions("key") \
-            .mapInArrow(_likely_pairs(most_different_bits(similarity - slack), every), "a long, b long, bits long")
+    every, linked = False, 0
+    while True:
+        rows = placed.join(sketches.join(labels, "id", "left").withColumn("component", F.coalesce("component_id", "id")), "id")
+        pairs = rows.select("key", "number", "side", "id", "component", "n", "sketch", "marks").repartition("key").sortWithinPartitions("key") \
+            .mapInArrow(_likely_pairs(similarity, most_different_bits(similarity - slack), every), "a long, b long, bits long")
         if not every:
             pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
         pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
@@ -153,6 +160,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tested = pairs.join(side("a"), "a").join(side("b"), "b").where(both >= similarity * (F.size("a_set") + F.size("b_set") - both))
         links = materialize(links.union(tested.select("a", "b")), "links")
         labels = components(links)
+        if every:
+            break
+        before, linked = linked, links.count()
+        every = linked <= 1.02 * before
     out = described.join(firsts, ["n", "same"], "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     out = out.join(labels.select(F.col("id").alias("first"), "component_id"), "first", "left")
     component = F.coalesce("component_id", "first")
