@@ -3,7 +3,8 @@
 A line is the set of its words, A-Z read as a-z. Words are ordered from rare to common by a
 table of hashed counts, so that two similar lines share one of their first words (prefix
 filter). Lines that share one are compared if their lengths and the places of the shared
-word still allow the similarity, and then on their full sets. Equal sets are compared once.
+word still allow the similarity and bitmaps of their words differ little enough, and then
+on their full sets. Equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from spindex.session import materialize
 
 COUNTERS, PART = 1 << 20, 1 << 12
 BLOCK_ROWS = 256
+BITMAP_WORDS = 4
 
 
 def _lines(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -65,7 +67,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 def _prefixes(rarity: np.ndarray, similarity: float, least_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lines, sizes, sames, prefixes = [], [], [], [], []
+            ids, lines, sizes, sames, prefixes, bitmaps = [], [], [], [], [], []
             for i, sets in _lines(batch["text"]):
                 for k, own in enumerate(sets):
                     if len(own) >= least_words:
@@ -74,9 +76,12 @@ def _prefixes(rarity: np.ndarray, similarity: float, least_words: int):
                         lines.append(k)
                         sizes.append(len(own))
                         sames.append(int(mix(own).sum(dtype=U64).astype(np.int64)))
+                        bits = np.bincount((own >> U64(56)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+                        bitmaps.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                         prefixes.append(own[order[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]].view(np.int64))
             yield pa.record_batch({"id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32()), "n": pa.array(sizes, pa.int32()),
-                                   "same": pa.array(sames, pa.int64()), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                                   "same": pa.array(sames, pa.int64()), "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
+                                   "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
     return read
 
 
@@ -91,22 +96,44 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32()), "words": pa.array(words, pa.list_(pa.int64()))})
 
 
+def _able(rows: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which later line (row) may match which earlier one (column) by length and place, and the overlap that each pair needs."""
+    side, ids, line, n, place = (rows[name].to_numpy() for name in ("side", "id", "line", "n", "place"))
+    overlap = similarity / (1 + similarity) * (n[:, None] + n) - 1e-9
+    able = np.minimum((n - place)[:, None], n - place) >= overlap  # words from the shared one on
+    able &= (ids[:, None] > ids) | (ids[:, None] == ids) & (line[:, None] > line)
+    if (side != side[0]).any():
+        able &= side[:, None] != side
+    return able, overlap
+
+
+def _likely(similarity: float):
+    """Rows of each key with a partner whose bitmap allows the similarity: each word that only one line has changes one bit."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches):
+            able, overlap = _able(rows, similarity)
+            if able.any():
+                n = rows["n"].to_numpy()
+                bitmap = rows["bitmap"].flatten().to_numpy().view(U64).reshape(-1, BITMAP_WORDS)
+                able &= np.bitwise_count(bitmap[:, None] ^ bitmap).sum(axis=2, dtype=np.int64) <= n[:, None] + n - 2 * overlap
+                found = able.any(axis=1) | able.any(axis=0)
+                if found.any():
+                    yield rows.filter(pa.array(found)).drop_columns(["bitmap"])
+    return read
+
+
 def _later_matches(similarity: float):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches):
-            side, ids, line, n, place = (rows[name].to_numpy() for name in ("side", "id", "line", "n", "place"))
-            overlap = similarity / (1 + similarity) * (n[:, None] + n) - 1e-9
-            possible = np.minimum((n - place)[:, None], n - place) >= overlap  # words from the shared one on
-            possible &= (ids[:, None] > ids) | (ids[:, None] == ids) & (line[:, None] > line)
-            if (side != side[0]).any():
-                possible &= side[:, None] != side
-            if possible.any():
+            able, overlap = _able(rows, similarity)
+            if able.any():
+                n = rows["n"].to_numpy()
                 words, number = np.unique(rows["words"].flatten().to_numpy(), return_inverse=True)
                 held = np.zeros((len(n), len(words)), np.float32)
                 held[np.repeat(np.arange(len(n)), n), number] = 1
-                found = (possible & (held @ held.T >= overlap)).any(axis=1)
+                found = (able & (held @ held.T >= overlap)).any(axis=1)
                 if found.any():
-                    yield pa.record_batch({"id": pa.array(ids[found]), "line": pa.array(line[found])})
+                    yield pa.record_batch({"id": rows["id"].filter(pa.array(found)), "line": rows["line"].filter(pa.array(found))})
     return read
 
 
@@ -127,15 +154,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = materialize(texts.mapInArrow(_prefixes(word_counts(texts), similarity, least_words),
-                                         "id long, line int, n int, same long, prefix array<long>"), "lines")
-    firsts = materialize(found.groupBy("same", "n").agg(F.min(F.struct("id", "line", "prefix")).alias("first")).select("same", "n", "first.*"), "lines")
-    words = firsts.select("id", "line", "n", F.posexplode("prefix").alias("place", "word"))
+                                         "id long, line int, n int, same long, bitmap array<long>, prefix array<long>"), "lines")
+    firsts = materialize(found.groupBy("same", "n").agg(F.min(F.struct("id", "line", "bitmap", "prefix")).alias("first")).select("same", "n", "first.*"), "lines")
+    words = firsts.select("id", "line", "n", "bitmap", F.posexplode("prefix").alias("place", "word"))
     shared = words.groupBy("word").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = materialize(words.join(shared, "word"), "shared")
-    wanted = members.groupBy("id").agg(F.collect_set("line").alias("lines"))
-    sets = texts.join(wanted, "id").mapInArrow(_chosen_sets, "id long, line int, words array<long>")
-    placed = place_in_blocks(members, "word", "members", F.struct("id", "line"), BLOCK_ROWS).join(sets, ["id", "line"])
-    matches = placed.select("key", "side", "id", "line", "n", "place", "words").repartition("key").sortWithinPartitions("key") \
+    by_key = lambda rows: rows.repartition("key").sortWithinPartitions("key")
+    placed = place_in_blocks(words.join(shared, "word"), "word", "members", F.struct("id", "line"), BLOCK_ROWS)
+    likely = materialize(by_key(placed.select("key", "side", "id", "line", "n", "place", "bitmap")).mapInArrow(
+        _likely(similarity), "key long, side int, id long, line int, n int, place int"), "likely")
+    sets = texts.join(likely.groupBy("id").agg(F.collect_set("line").alias("lines")), "id").mapInArrow(_chosen_sets, "id long, line int, words array<long>")
+    matches = by_key(likely.join(sets, ["id", "line"]).select("key", "side", "id", "line", "n", "place", "words")) \
         .mapInArrow(_later_matches(similarity), "id long, line int").distinct().withColumn("matched", F.lit(True))
     judged = firsts.join(matches, ["id", "line"], "left").select("same", "n", F.col("id").alias("first"), F.col("line").alias("first_line"), "matched")
     copy = (F.col("id") != F.col("first")) | (F.col("line") != F.col("first_line")) | F.col("matched")
