@@ -43,7 +43,7 @@ def _group(g: Column, scale: Column) -> Column:
 
 
 def is_number_token(token: Column) -> Column:
-    return token.rlike("^[0-9]+$") & (F.length(token) <= MAX_DIGITS)
+    return token.rlike(r"^[0-9]+\z") & (F.length(token) <= MAX_DIGITS)
 
 
 def spell_number(digits: Column) -> Column:

@@ -44,8 +44,8 @@ TOKENIZER_RULES: tuple[tuple[str, str], ...] = (
     (r"(?:n't|'(?:s|m|d|ll|re|ve)?) ", " "),
 )
 
-LETTERS_PATTERN = r"^\p{L}+$"
-ASCII_LETTERS_PATTERN = r"^[a-z]+$"
+LETTERS_PATTERN = r"^\p{L}+\z"
+ASCII_LETTERS_PATTERN = r"^[a-z]+\z"
 
 # Query cleaning of the legacy search mode: these characters become spaces ...
 QUERY_SPACE_CHARS = "-()#"

@@ -30,8 +30,8 @@ VOCABULARY_BROADCAST_ROWS = 1_000_000
 # Tokens whose stem is a stop word are removed inside each task when there are
 # at most this many of them; beyond it, occurrences are filtered after the join.
 STOP_TOKEN_INLINE_LIMIT = 50_000
-# Stop-word lists larger than this are rejected: they are lookup tables.
-STOP_LIST_LIMIT = 100_000
+# Stop-word lists larger than this are joined instead of written into the plan.
+STOP_LITERALS = 1_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,7 @@ def load_stop_words(stop_words: DataFrame) -> DataFrame:
 def stop_word_list(stop_words: DataFrame, list_name: str = "default") -> tuple[str, ...]:
     """The cleaned words of one list, fetched once for use as a literal set."""
     rows = (load_stop_words(stop_words).where(F.col("list_name") == list_name)
-            .select("word").limit(STOP_LIST_LIMIT + 1).collect())
-    if len(rows) > STOP_LIST_LIMIT:
-        raise ValueError(f"stop-word list {list_name!r} has more than {STOP_LIST_LIMIT} words")
+            .select("word").collect())
     return tuple(sorted(r.word for r in rows))
 
 
@@ -151,6 +149,10 @@ def stem_table(words: DataFrame, settings: AnalyzerSettings) -> DataFrame:
     else:
         raise ValueError(f"unknown stemmer {settings.stemmer!r}")
     stop = list(settings.stop_words)
+    if len(stop) > STOP_LITERALS:
+        listed = words.sparkSession.createDataFrame([(word,) for word in stop], "stop string")
+        return stems.join(listed, stems["stem"] == listed["stop"], "left").select(
+            "token", "stem", F.col("stop").isNotNull().alias("is_stop"))
     is_stop = F.col("stem").isin(stop) if stop else F.lit(False)
     return stems.select("token", "stem", is_stop.alias("is_stop"))
 
@@ -197,7 +199,7 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
     is filtered in place (letters only, no such token) by one array lambda and
     ``posexplode`` numbers the survivors in the same task, so no window and no
     shuffle by document is needed. Otherwise the occurrences are joined first
-    and numbered with ``row_number``.
+    and numbered with ``dense_rank``, which gives exact copies of a text the same positions.
     """
     if vocab.stop_tokens is not None:
         stops = list(vocab.stop_tokens)
@@ -210,7 +212,7 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
         return joined.select(*keys, pos_col, F.col("stem").alias("term"))
     analyzed = analyze_arrays(token_arrays, vocab, keys)
     order = Window.partitionBy(*keys).orderBy("tok_idx")
-    return analyzed.select(*keys, (F.row_number().over(order) - 1).cast("int").alias(pos_col), "term")
+    return analyzed.select(*keys, (F.dense_rank().over(order) - 1).cast("int").alias(pos_col), "term")
 
 
 def analyze_texts(texts: DataFrame, settings: AnalyzerSettings, keys: list[str],

@@ -21,7 +21,6 @@ from spindex.functions.numbers import is_number_token, spell_number
 from spindex.session import materialize
 
 MAP_BROADCAST_ROWS = 1_000_000
-RULE_TABLE_LIMIT = 10_000
 PUNCTUATION = r"[^A-Za-z0-9_ \t\n\x0B\f\r]"
 
 
@@ -114,9 +113,7 @@ def lancaster_stemmer(rules: list[tuple[str, bool, int, str, str]]):
 
 def stem_lancaster(words: DataFrame, rules: DataFrame) -> DataFrame:
     """(token, stem) for each distinct word, by the rule table ``rules``."""
-    rows = rules.orderBy("rule_id").limit(RULE_TABLE_LIMIT + 1).collect()
-    if len(rows) > RULE_TABLE_LIMIT:
-        raise ValueError("stem rule table is larger than a lookup table")
+    rows = rules.orderBy("rule_id").collect()
     table = [(r.ending, bool(r.intact_only), int(r.remove_count), r.append or "", (r.action or "").strip().lower())
              for r in rows if r.ending]
 

@@ -29,13 +29,20 @@ DOCUMENT_INDEX_SCHEMA = T.StructType([
     T.StructField("positions", T.ArrayType(T.IntegerType())),
 ])
 
-_STORED: dict[tuple[str, str, str], str] = {}
-_SETTINGS: dict[tuple[str, str], AnalyzerSettings] = {}
+_STORED: dict[tuple[str, str, str, str], str] = {}
+_SETTINGS: dict[tuple[str, str, str], AnalyzerSettings] = {}
+
+
+def _version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Names, sizes and times of a table's files, so that a replaced table is never answered from an old index."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return str(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
 def analyzer(spark: SparkSession, data_dir: str, list_name: str = "default") -> AnalyzerSettings:
     """Default analyzer settings, with the stop words of list ``list_name`` (read once per process)."""
-    key = (data_dir, list_name)
+    key = (data_dir, list_name, _version(spark, data_dir, "stop_words"))
     if key not in _SETTINGS:
         _SETTINGS[key] = settings_from_table(read_table(spark, data_dir, "stop_words"), list_name)
     return _SETTINGS[key]
@@ -64,7 +71,7 @@ def store_index(spark: SparkSession, corpus: DataFrame, settings: AnalyzerSettin
 
 def cached_index(spark: SparkSession, data_dir: str, table: str, settings: AnalyzerSettings) -> DataFrame:
     """The stored index of corpus ``table``, built on first use in this process."""
-    key = (data_dir, table, settings.to_json())
+    key = (data_dir, table, settings.to_json(), _version(spark, data_dir, table))
     schema = FILE_INDEX_SCHEMA if table == "text_files" else DOCUMENT_INDEX_SCHEMA
     path = _STORED.get(key)
     if path is not None:
@@ -79,7 +86,8 @@ def cached_index(spark: SparkSession, data_dir: str, table: str, settings: Analy
 
 
 def remember_index(data_dir: str, table: str, settings: AnalyzerSettings, path: str) -> None:
-    _STORED[(data_dir, table, settings.to_json())] = path
+    version = _version(SparkSession.getActiveSession(), data_dir, table)
+    _STORED[(data_dir, table, settings.to_json(), version)] = path
 
 
 def query_lines(spark: SparkSession, data_dir: str) -> DataFrame:

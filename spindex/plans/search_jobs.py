@@ -116,7 +116,7 @@ def search_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     out_no numbers a line's rows: 0 is the raw line, then the not-found message
     or one 'doc : pos' row per literal hit ordered by doc_id and pos. Ranks come
     from one sorted write, so no line's hits are numbered inside a single task.
-    When ``out_path`` is given the report is also written there as text.
+    The report is also written as text, to ``out_path`` or a folder under the checkpoint folder.
     """
     lines = query_lines(spark, data_dir)
     sets = sr.query_word_sets(lines, LINE_KEYS)
@@ -135,8 +135,7 @@ def search_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     first = ranked.groupBy(*LINE_KEYS).agg(F.min("seq").alias("__first"))
     report = ranked.join(first, LINE_KEYS).select(
         *LINE_KEYS, (F.col("seq") - F.col("__first")).cast("int").alias("out_no"), "text")
-    if out_path:
-        report.orderBy(*LINE_KEYS, "out_no").select("text").write.mode("errorifexists").text(out_path)
+    report.orderBy(*LINE_KEYS, "out_no").select("text").write.text(out_path or scratch_path(spark, "report-text"))
     return report
 
 

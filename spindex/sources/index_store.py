@@ -54,7 +54,9 @@ def read_index(spark: SparkSession, path: str, schema: T.StructType | None = Non
             raise ValueError(f"index at {path} has schema {got}, expected {want}")
         df = spark.read.schema(schema).parquet(path)
     if settings is not None:
-        stored = read_settings(spark, path) or AnalyzerSettings()
+        stored = read_settings(spark, path)
+        if stored is None:
+            raise ValueError(f"index at {path} has no saved analyzer settings")
         if stored != settings:
             raise ValueError(f"index at {path} was built with different analyzer settings")
     return df
