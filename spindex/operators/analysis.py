@@ -30,8 +30,6 @@ VOCABULARY_BROADCAST_ROWS = 1_000_000
 # Tokens whose stem is a stop word are removed inside each task when there are
 # at most this many of them; beyond it, occurrences are filtered after the join.
 STOP_TOKEN_INLINE_LIMIT = 50_000
-# Stop-word lists larger than this are joined instead of written into the plan.
-STOP_LITERALS = 1_000
 
 
 @dataclass(frozen=True)
@@ -149,10 +147,6 @@ def stem_table(words: DataFrame, settings: AnalyzerSettings) -> DataFrame:
     else:
         raise ValueError(f"unknown stemmer {settings.stemmer!r}")
     stop = list(settings.stop_words)
-    if len(stop) > STOP_LITERALS:
-        listed = words.sparkSession.createDataFrame([(word,) for word in stop], "stop string")
-        return stems.join(listed, stems["stem"] == listed["stop"], "left").select(
-            "token", "stem", F.col("stop").isNotNull().alias("is_stop"))
     is_stop = F.col("stem").isin(stop) if stop else F.lit(False)
     return stems.select("token", "stem", is_stop.alias("is_stop"))
 
