@@ -35,3 +35,26 @@ def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = rows.slice(cuts[-1])
     if rest is not None and len(rest) > 1:
         yield rest
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by column ``key``, cut anew so that each holds all rows of its keys."""
+    rest: pa.RecordBatch | None = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        if len(rows):
+            keys = rows["key"].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            rest = rows.slice(cut)
+    if rest is not None:
+        yield rest
+
+
+def partners(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair of rows that share a key, given sorted keys, in arrays no longer than ``keys``."""
+    at, step = np.arange(len(keys)), 1
+    while len(at := at[:np.searchsorted(at, len(keys) - step)]) and len(at := at[keys[at] == keys[at + step]]):
+        yield at, at + step
+        step += 1

@@ -9,7 +9,6 @@ on their full sets. Equal sets are compared once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindex.llm.blocks import groups, place_in_blocks
+from spindex.llm.blocks import partners, place_in_blocks, whole_groups
 from spindex.llm.words import U64, hash_words, mix, slices, text_bytes
 from spindex.session import materialize
 
@@ -26,15 +25,32 @@ BLOCK_ROWS = 256
 BITMAP_WORDS = 4
 
 
-def _lines(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each text's number and the sorted word sets of its lines; lines end at ``\\n``."""
-    for begin, part in slices(column):
-        data, offsets = text_bytes(part)
-        words, byte, at = hash_words(data, offsets, fold_case=True)
-        breaks = np.flatnonzero(data == 10)
-        for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-            own = breaks[np.searchsorted(breaks, offsets[i]):np.searchsorted(breaks, offsets[i + 1])]
-            yield begin + i, [np.unique(x) for x in np.split(words[a:b], np.searchsorted(byte[a:b], own))]
+def _word_sets(texts: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The word sets of all lines that have words; lines end at ``\\n``.
+
+    Returns each line's text, its number there, where its words begin and how many there are, and the words of all lines,
+    in each line by hash or, given ``rarity``, from rare to common.
+    """
+    data, offsets = text_bytes(texts)
+    words, byte, at = hash_words(data, offsets, fold_case=True)
+    breaks = np.flatnonzero(data == 10)
+    text = np.repeat(np.arange(len(texts)), np.diff(at))
+    line = np.searchsorted(breaks, byte) + text
+    keys = (words, line) if rarity is None else (words, rarity[(words % U64(COUNTERS)).astype(np.int64)], line)
+    order = np.lexsort(keys)
+    words, line, text = words[order], line[order], text[order]
+    new_line = np.diff(line, prepend=-1) > 0
+    distinct = new_line.copy()
+    distinct[1:] |= words[1:] != words[:-1]
+    words, line, text, new_line = words[distinct], line[distinct], text[distinct], new_line[distinct]
+    first = np.flatnonzero(new_line)
+    text = text[first]
+    number = line[first] - text - np.searchsorted(breaks, offsets[text])
+    return text, number, first, np.diff(np.append(first, len(words))), words
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,73 +83,79 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 def _prefixes(rarity: np.ndarray, similarity: float, least_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lines, sizes, sames, prefixes, bitmaps = [], [], [], [], [], []
-            for i, sets in _lines(batch["text"]):
-                for k, own in enumerate(sets):
-                    if len(own) >= least_words:
-                        order = np.lexsort((own, rarity[(own % U64(COUNTERS)).astype(np.int64)]))
-                        ids.append(batch["id"][i].as_py())
-                        lines.append(k)
-                        sizes.append(len(own))
-                        sames.append(int(mix(own).sum(dtype=U64).astype(np.int64)))
-                        bits = np.bincount((own >> U64(56)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-                        bitmaps.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
-                        prefixes.append(own[order[:len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]].view(np.int64))
-            yield pa.record_batch({"id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32()), "n": pa.array(sizes, pa.int32()),
-                                   "same": pa.array(sames, pa.int64()), "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
-                                   "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+            for begin, part in slices(batch["text"]):
+                text, line, first, n, words = _word_sets(part, rarity)
+                if not len(first):
+                    continue
+                bit = words >> U64(56)
+                bitmap = [np.bitwise_xor.reduceat(np.where(bit >> U64(6) == U64(k), U64(1) << (bit & U64(63)), U64(0)), first) for k in range(BITMAP_WORDS)]
+                same = np.add.reduceat(mix(words), first)
+                length = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
+                long = n >= least_words
+                in_prefix = np.arange(len(words)) - np.repeat(first, n) < np.repeat(np.where(long, length, 0), n)
+                ids = batch["id"].slice(begin, len(part)).take(pa.array(text[long]))
+                yield pa.record_batch({"id": ids, "line": pa.array(line[long].astype(np.int32)), "n": pa.array(n[long].astype(np.int32)),
+                                       "same": pa.array(same[long].view(np.int64)),
+                                       "bitmap": _lists(np.stack(bitmap, axis=1)[long].reshape(-1).view(np.int64), np.full(long.sum(), BITMAP_WORDS)),
+                                       "prefix": _lists(words[in_prefix].view(np.int64), length[long])})
     return read
 
 
 def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, lines, words = [], [], []
-        for i, sets in _lines(batch["text"]):
-            for k in batch["lines"][i].as_py():
-                ids.append(batch["id"][i].as_py())
-                lines.append(k)
-                words.append(sets[k].view(np.int64))
-        yield pa.record_batch({"id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32()), "words": pa.array(words, pa.list_(pa.int64()))})
-
-
-def _able(rows: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which later line (row) may match which earlier one (column) by length and place, and the overlap that each pair needs."""
-    side, ids, line, n, place = (rows[name].to_numpy() for name in ("side", "id", "line", "n", "place"))
-    overlap = similarity / (1 + similarity) * (n[:, None] + n) - 1e-9
-    able = np.minimum((n - place)[:, None], n - place) >= overlap  # words from the shared one on
-    able &= (ids[:, None] > ids) | (ids[:, None] == ids) & (line[:, None] > line)
-    if (side != side[0]).any():
-        able &= side[:, None] != side
-    return able, overlap
+        for begin, part in slices(batch["text"]):
+            text, line, _, n, words = _word_sets(part)
+            wanted = batch["lines"].slice(begin, len(part))
+            owner = np.repeat(np.arange(len(part)), wanted.value_lengths().to_numpy())
+            chosen = np.isin(text << 32 | line, owner << 32 | wanted.flatten().to_numpy())
+            yield pa.record_batch({"id": batch["id"].slice(begin, len(part)).take(pa.array(text[chosen])), "line": pa.array(line[chosen].astype(np.int32)),
+                                   "words": _lists(words[np.repeat(chosen, n)].view(np.int64), n[chosen])})
+
+
+def _able(rows: pa.RecordBatch, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of an earlier and a later line (row numbers) that may match by length and place, and the overlap that each needs."""
+    keys, side, ids, line, n, place = (rows[name].to_numpy() for name in ("key", "side", "id", "line", "n", "place"))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    two_sides = np.repeat(np.minimum.reduceat(side, first) < np.maximum.reduceat(side, first), np.diff(np.append(first, len(keys))))
+    for a, b in partners(keys):
+        overlap = similarity / (1 + similarity) * (n[a] + n[b]) - 1e-9
+        able = np.minimum(n[a] - place[a], n[b] - place[b]) >= overlap  # words from the shared one on
+        able &= (~two_sides[a] | (side[a] != side[b])) & ((ids[a] != ids[b]) | (line[a] != line[b]))
+        a, b = a[able], b[able]
+        ordered = (ids[a] < ids[b]) | (ids[a] == ids[b]) & (line[a] < line[b])
+        yield np.where(ordered, a, b), np.where(ordered, b, a), overlap[able]
 
 
 def _likely(similarity: float):
     """Rows of each key with a partner whose bitmap allows the similarity: each word that only one line has changes one bit."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches):
-            able, overlap = _able(rows, similarity)
-            if able.any():
-                n = rows["n"].to_numpy()
-                bitmap = rows["bitmap"].flatten().to_numpy().view(U64).reshape(-1, BITMAP_WORDS)
-                able &= np.bitwise_count(bitmap[:, None] ^ bitmap).sum(axis=2, dtype=np.int64) <= n[:, None] + n - 2 * overlap
-                found = able.any(axis=1) | able.any(axis=0)
-                if found.any():
-                    yield rows.filter(pa.array(found)).drop_columns(["bitmap"])
+        for rows in whole_groups(batches):
+            n, found = rows["n"].to_numpy(), np.zeros(len(rows), bool)
+            bitmap = rows["bitmap"].flatten().to_numpy().view(U64).reshape(-1, BITMAP_WORDS)
+            for a, b, overlap in _able(rows, similarity):
+                close = np.bitwise_count(bitmap[a] ^ bitmap[b]).sum(axis=1, dtype=np.int64) <= n[a] + n[b] - 2 * overlap
+                found[a[close]] = found[b[close]] = True
+            if found.any():
+                yield rows.filter(pa.array(found)).drop_columns(["bitmap"])
     return read
 
 
 def _later_matches(similarity: float):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches):
-            able, overlap = _able(rows, similarity)
-            if able.any():
-                n = rows["n"].to_numpy()
-                words, number = np.unique(rows["words"].flatten().to_numpy(), return_inverse=True)
-                held = np.zeros((len(n), len(words)), np.float32)
-                held[np.repeat(np.arange(len(n)), n), number] = 1
-                found = (able & (held @ held.T >= overlap)).any(axis=1)
-                if found.any():
-                    yield pa.record_batch({"id": rows["id"].filter(pa.array(found)), "line": rows["line"].filter(pa.array(found))})
+        for rows in whole_groups(batches):
+            n, found = rows["n"].to_numpy().astype(np.int64), np.zeros(len(rows), bool)
+            first = np.cumsum(n) - n
+            values, words = np.unique(rows["words"].flatten().to_numpy().view(U64), return_inverse=True)
+            held = np.repeat(np.arange(len(n)), n) * len(values) + words  # sorted, as the words of each line are
+            for a, b, overlap in _able(rows, similarity):
+                a, b, overlap = a[~found[b]], b[~found[b]], overlap[~found[b]]
+                if len(a):
+                    ends = np.cumsum(n[a])
+                    own = words[np.arange(ends[-1]) + np.repeat(first[a] - ends + n[a], n[a])] + np.repeat(b, n[a]) * len(values)
+                    both = held[np.minimum(np.searchsorted(held, own), len(held) - 1)] == own
+                    found[b[np.add.reduceat(both, ends - n[a], dtype=np.int64) >= overlap]] = True
+            if found.any():
+                yield pa.record_batch({"id": rows["id"].filter(pa.array(found)), "line": rows["line"].filter(pa.array(found))})
     return read
 
 
