@@ -1,20 +1,31 @@
-"""Corpus change feed: applying it to the corpus and to the positional index."""
+"""Corpus change feed: applying it to the corpus and to the positional index.
+
+A store is a folder of updates, each published as a whole: the document versions it brings, their
+postings, the ids of the changes it took in and those with an unknown op. The first update holds the
+base corpus. Readers leave out what a later update replaced or deleted, so an update writes only
+what changed; after ``MOST_UPDATES`` they are merged into one.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.operators import changes as ch
-from spindex.operators.analysis import doc_token_arrays, measured_vocabulary, positioned_terms, vocabulary_table
+from spindex.operators.analysis import AnalyzerSettings, doc_token_arrays, measured_vocabulary, positioned_terms, vocabulary_table
 from spindex.operators.index import build_postings, postings_from_occurrences
 from spindex.plans.common import analyzer
 from spindex.session import materialize, scratch_path
-from spindex.sources.index_store import write_settings
-from spindex.sources.tables import read_table
+from spindex.sources.index_store import read_settings, write_settings
+from spindex.sources.published import publish, published
+from spindex.sources.tables import SCHEMAS, read_table
 
 N_BUCKETS = 16
+MOST_UPDATES = 32
 INDEX_SORT = ["term", "doc_id"]
+INDEX_SCHEMA = "term string, doc_id string, positions array<int>"
 
 
 def base_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,145 +35,146 @@ def base_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.lit(False).alias("deleted"))
 
 
-def apply_doc_changes(spark: SparkSession, data_dir: str, corpus_path: str | None = None,
-                      quarantine_path: str | None = None, n_buckets: int = N_BUCKETS) -> DataFrame:
+def _updates(spark: SparkSession, root: str) -> list[str]:
+    """The folders that make up the store, from its last merged one on."""
+    found = published(spark, root)
+    merged = max((i for i, (step, _) in enumerate(found) if step == "whole"), default=0)
+    return [path for _, path in found[merged:]]
+
+
+def _stored(spark: SparkSession, updates: list[str], table: str) -> DataFrame:
+    """``table`` of all updates, with each row's place in the list as column ``update``."""
+    tables = [spark.read.parquet(f"{path}/{table}").withColumn("update", F.lit(i)) for i, path in enumerate(updates)]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _current(spark: SparkSession, root: str, table: str, key: str) -> DataFrame:
+    """Rows of ``table`` whose document no later update replaced."""
+    updates = _updates(spark, root)
+    rows = _stored(spark, updates, table)
+    if len(updates) > 1:
+        changed = _stored(spark, updates, "corpus").where("update > 0")
+        latest = changed.groupBy(F.col("path").alias(key)).agg(F.max("update").alias("latest"))
+        rows = rows.join(latest, key, "left").where(F.col("latest").isNull() | (F.col("update") == F.col("latest"))).drop("latest")
+    return rows.drop("update")
+
+
+def live_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return _current(spark, root, "corpus", "path").where(~F.col("deleted")).select("path", "content", "modified_at")
+
+
+def live_index(spark: SparkSession, root: str) -> DataFrame:
+    return _current(spark, root, "index", "doc_id").select("term", "doc_id", "positions")
+
+
+def applied_changes(spark: SparkSession, root: str) -> DataFrame:
+    """(change_id, applied_at) of every change taken in."""
+    return _stored(spark, _updates(spark, root), "applied").drop("update")
+
+
+def quarantined_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes left out because their op is unknown."""
+    return _stored(spark, _updates(spark, root), "quarantine").drop("update")
+
+
+def _publish_update(spark: SparkSession, root: str, step: str, corpus: DataFrame, applied: DataFrame, quarantine: DataFrame,
+                    settings: AnalyzerSettings | None, postings: DataFrame | None = None) -> None:
+    def write(folder: str) -> None:
+        corpus.write.parquet(f"{folder}/corpus")
+        applied.write.parquet(f"{folder}/applied")
+        quarantine.write.parquet(f"{folder}/quarantine")
+        if settings is not None:
+            rows = postings
+            if rows is None:
+                live = spark.read.parquet(f"{folder}/corpus").where(~F.col("deleted"))
+                rows, _ = build_postings(live.select(F.col("path").alias("doc_id"), F.col("content").alias("text")), settings)
+            rows.sortWithinPartitions(*INDEX_SORT).write.parquet(f"{folder}/index")
+            write_settings(spark, f"{folder}/index", settings)
+
+    publish(spark, root, step, write)
+
+
+def open_store(spark: SparkSession, data_dir: str, root: str, settings: AnalyzerSettings | None = None) -> None:
+    """Start a store with the base corpus and, given ``settings``, its index; an existing one goes on as it is."""
+    updates = _updates(spark, root)
+    if not updates:
+        _publish_update(spark, root, "whole", base_corpus(spark, data_dir),
+                        spark.createDataFrame([], "change_id long, applied_at timestamp"),
+                        spark.createDataFrame([], SCHEMAS["doc_changes"]), settings)
+    elif settings is not None and read_settings(spark, f"{updates[0]}/index") != settings:
+        raise ValueError(f"the index at {root} is missing or was built with different analyzer settings")
+
+
+def apply_changes(spark: SparkSession, changes: DataFrame, root: str, settings: AnalyzerSettings | None = None) -> None:
+    """Take in the changes that the store has not seen, as one update; without new ones nothing is written."""
+    seen = applied_changes(spark, root).select("change_id")
+    fresh = materialize(changes.select(*SCHEMAS["doc_changes"].fieldNames()).join(seen, "change_id", "left_anti")
+                        .dropDuplicates(["change_id"]), "fresh-changes")
+    if fresh.isEmpty():
+        return
+    good, bad = ch.clean_changes(fresh)
+    versions = ch.versions_from_changes(ch.winning_changes(good, _current(spark, root, "corpus", "path")))
+    _publish_update(spark, root, "changes", versions, fresh.select("change_id", F.current_timestamp().alias("applied_at")), bad, settings)
+    if len(_updates(spark, root)) > MOST_UPDATES:
+        merge_updates(spark, root, settings)
+
+
+def merge_updates(spark: SparkSession, root: str, settings: AnalyzerSettings | None = None) -> None:
+    """Publish the store's current rows as one update that stands for all before it."""
+    _publish_update(spark, root, "whole", _current(spark, root, "corpus", "path"), applied_changes(spark, root),
+                    quarantined_changes(spark, root), settings, None if settings is None else live_index(spark, root))
+
+
+def apply_doc_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current content of every live path after the change feed.
 
-    The corpus is stored bucketed by path; only buckets holding a changed path
-    are rewritten. Changes with an unknown op are written to a quarantine table.
+    ``root`` keeps the store; called again with it, only changes that it has not seen count.
     """
-    corpus_path = corpus_path or scratch_path(spark, "corpus")
-    ch.write_bucketed(base_corpus(spark, data_dir), corpus_path, "path", n_buckets, ["path"], mode="errorifexists")
-    good, bad = ch.clean_changes(read_table(spark, data_dir, "doc_changes"))
-    bad.write.mode("errorifexists").parquet(quarantine_path or scratch_path(spark, "change-quarantine"))
-    apply_changes_to_corpus(spark, good, corpus_path, n_buckets)
-    return live_corpus(spark, corpus_path)
-
-
-def live_corpus(spark: SparkSession, corpus_path: str) -> DataFrame:
-    return spark.read.parquet(corpus_path).where(~F.col("deleted")).select("path", "content", "modified_at")
-
-
-def apply_changes_to_corpus(spark: SparkSession, changes: DataFrame, corpus_path: str, n_buckets: int) -> DataFrame:
-    """Merge cleaned changes into the bucketed corpus table; returns the winning changes."""
-    corpus = spark.read.parquet(corpus_path)
-    winners = ch.winning_changes(changes, corpus)
-    winners = materialize(winners, "winning-changes")
-    ch.rewrite_buckets(corpus, ch.versions_from_changes(winners), winners.select("path"), corpus_path, "path",
-                       n_buckets, ["path"])
-    return winners
-
-
-def update_index(spark: SparkSession, changes: DataFrame, corpus_path: str, index_path: str, log_path: str,
-                 settings, n_buckets: int) -> DataFrame:
-    """Apply changes not yet in the log to corpus and index; record their ids. Returns the winners."""
-    try:
-        applied = spark.read.parquet(log_path).select("change_id")
-        fresh = changes.join(applied, "change_id", "left_anti")
-    except Exception:
-        fresh = changes
-    fresh = materialize(fresh, "fresh-changes")
-    winners = apply_changes_to_corpus(spark, fresh, corpus_path, n_buckets)
-    upserted = winners.where(F.col("op") == "upsert").select(F.col("path").alias("doc_id"), F.col("content").alias("text"))
-    postings, _ = build_postings(upserted, settings)
-    index = spark.read.parquet(index_path)
-    ch.rewrite_buckets(index, postings, winners.select(F.col("path").alias("doc_id")), index_path, "doc_id",
-                       n_buckets, INDEX_SORT)
-    fresh.select("change_id", F.current_timestamp().alias("applied_at")).write.mode("append").parquet(log_path)
-    return winners
-
-
-def bucketed_file_index(spark: SparkSession, data_dir: str, index_path: str, corpus_path: str, settings,
-                        n_buckets: int) -> None:
-    """Write the base corpus and its index, both bucketed by path."""
-    corpus = base_corpus(spark, data_dir)
-    ch.write_bucketed(corpus, corpus_path, "path", n_buckets, ["path"], mode="errorifexists")
-    corpus = corpus.where(~F.col("deleted"))
-    postings, _ = build_postings(corpus.select(F.col("path").alias("doc_id"), F.col("content").alias("text")),
-                                 settings)
-    ch.write_bucketed(postings, index_path, "doc_id", n_buckets, INDEX_SORT, mode="errorifexists")
-    write_settings(spark, index_path, settings)
-
-
-def update_index_incremental(spark: SparkSession, data_dir: str, root: str | None = None,
-                             n_buckets: int = N_BUCKETS) -> DataFrame:
-    """The file index brought up to date with the change feed, re-indexing only changed documents.
-
-    Under ``root``: the bucketed corpus, the bucketed index and the log of
-    applied change ids. Changes already in the log are skipped, so a rerun after
-    a failure never applies a change twice.
+    root = root or scratch_path(spark, "corpus")
+    open_store(spark, data_dir, root)
+    apply_changes(spark, read_table(spark, data_dir, "doc_changes"), root)
+    return live_corpus(spark, root)
+
+
+def update_index_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The file index brought up to date with the change feed, indexing only changed documents.
+
+    ``root`` keeps corpus, index and applied change ids. A run that stopped at any point can be
+    repeated: what it had not published has no effect.
     """
     root = root or scratch_path(spark, "incremental")
     settings = analyzer(spark, data_dir)
-    corpus_path, index_path, log_path = f"{root}/corpus", f"{root}/index", f"{root}/applied"
-    bucketed_file_index(spark, data_dir, index_path, corpus_path, settings, n_buckets)
-    good, _ = ch.clean_changes(read_table(spark, data_dir, "doc_changes"))
-    update_index(spark, good, corpus_path, index_path, log_path, settings, n_buckets)
-    return spark.read.parquet(index_path).select("term", "doc_id", "positions")
-
-
-def resumable_build(spark: SparkSession, corpus_path: str, root: str, settings, n_buckets: int,
-                    max_chunks: int | None = None) -> DataFrame:
-    """Build the index of a bucketed corpus one bucket at a time, skipping buckets already done.
-
-    Each bucket's postings are written to ``root/index/bucket=<b>`` and the bucket
-    number is then appended to ``root/done``; a bucket whose number is logged is
-    never rebuilt, and a bucket interrupted before logging is rebuilt from
-    scratch (its folder is overwritten). ``max_chunks`` stops after that many
-    buckets, as an interrupted run would.
-    """
-    done_path, index_path, vocab_path = f"{root}/done", f"{root}/index", f"{root}/vocabulary"
-    try:
-        done = {r.bucket for r in spark.read.parquet(done_path).select("bucket").distinct().collect()}
-    except Exception:
-        done = set()
-    corpus = spark.read.parquet(corpus_path)
-    live = corpus.where(~F.col("deleted"))
-    pending = [b for b in range(n_buckets) if b not in done]
-    if max_chunks is not None:
-        pending = pending[:max_chunks]
-    if pending:
-        vocab = _corpus_vocabulary(spark, live, vocab_path, settings)
-    for b in pending:
-        docs = live.where(F.col("bucket") == b).select(F.col("path").alias("doc_id"), F.col("content").alias("text"))
-        occ = positioned_terms(doc_token_arrays(docs, settings), vocab, ["doc_id"])
-        postings = postings_from_occurrences(occ)
-        postings.sortWithinPartitions(*INDEX_SORT).write.mode("overwrite").parquet(f"{index_path}/bucket={b}")
-        spark.range(1).select(F.lit(b).cast("int").alias("bucket")).write.mode("append").parquet(done_path)
-    try:
-        return spark.read.parquet(index_path).select("term", "doc_id", "positions")
-    except Exception:
-        return spark.createDataFrame([], "term string, doc_id string, positions array<int>")
-
-
-def _corpus_vocabulary(spark: SparkSession, live: DataFrame, path: str, settings):
-    """The vocabulary of the whole live corpus, stored once under the build's root.
-
-    Every chunk joins against this one table, so no chunk repeats the stemming
-    pass; a resumed run reads it back. A folder left by an interrupted write
-    has no committed files and is rebuilt.
-    """
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        arrays = doc_token_arrays(live.select(F.col("path").alias("doc_id"), F.col("content").alias("text")),
-                                  settings)
-        vocabulary_table(arrays, settings).write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-    return measured_vocabulary(table, settings)
+    open_store(spark, data_dir, root, settings)
+    apply_changes(spark, read_table(spark, data_dir, "doc_changes"), root, settings)
+    return live_index(spark, root)
 
 
 def resume_index_build(spark: SparkSession, data_dir: str, root: str | None = None,
                        n_buckets: int = N_BUCKETS, max_chunks: int | None = None) -> DataFrame:
-    """Build (or finish building) the file index in restartable per-bucket chunks.
+    """Build (or finish building) the file index in restartable chunks, one per bucket of paths.
 
-    Calling it again with the same ``root`` after an interruption builds only
-    the buckets that were not finished.
+    Corpus, vocabulary and each bucket's postings are published under ``root`` when complete. Calling
+    it again with the same ``root`` does only what is missing. ``max_chunks`` ends a run after so many buckets.
     """
     root = root or scratch_path(spark, "resumable")
-    corpus_path = f"{root}/corpus"
-    try:
-        spark.read.parquet(corpus_path).schema
-    except Exception:
-        ch.write_bucketed(base_corpus(spark, data_dir), corpus_path, "path", n_buckets, ["path"], mode="overwrite")
-    return resumable_build(spark, corpus_path, root, analyzer(spark, data_dir), n_buckets, max_chunks)
+    settings = analyzer(spark, data_dir)
+    done = dict(published(spark, root))
+
+    def finish(step: str, table: DataFrame) -> str:
+        if step not in done:
+            done[step] = publish(spark, root, step, lambda folder: table.write.parquet(folder))
+        return done[step]
+
+    bucketed = base_corpus(spark, data_dir).withColumn("bucket", ch.bucket_of(F.col("path"), n_buckets))
+    corpus = spark.read.parquet(finish(f"corpus in {n_buckets} buckets", bucketed.repartition("bucket", "path").sortWithinPartitions("bucket")))
+    docs = corpus.select(F.col("path").alias("doc_id"), F.col("content").alias("text"), "bucket")
+    steps = [f"bucket {b} of {n_buckets}" for b in range(n_buckets)]
+    pending = [b for b, step in enumerate(steps) if step not in done][:max_chunks]
+    if pending:
+        words = vocabulary_table(doc_token_arrays(docs.drop("bucket"), settings), settings)
+        vocab = measured_vocabulary(spark.read.parquet(finish("vocabulary", words)), settings)
+    for b in pending:
+        arrays = doc_token_arrays(docs.where(F.col("bucket") == b).drop("bucket"), settings)
+        finish(steps[b], postings_from_occurrences(positioned_terms(arrays, vocab, ["doc_id"])).sortWithinPartitions(*INDEX_SORT))
+    built = [done[step] for step in steps if step in done]
+    return spark.read.parquet(*built) if built else spark.createDataFrame([], INDEX_SCHEMA)

@@ -48,9 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_name(name: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder name under the checkpoint root for one job's table."""
-    return f"{checkpoint_root(spark)}/spindex-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{unique_name(f'spindex-{name}')}"
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:

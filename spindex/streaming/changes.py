@@ -1,32 +1,21 @@
 """Keeping the file index current by consuming the corpus change feed as a stream.
 
-Each micro-batch of changes goes through the same steps as the batch update:
-changes already recorded in the applied-change log are skipped, the newest
-counting change per path wins against the stored corpus version (tombstones
-included), and only the buckets of changed documents are rewritten in the
-corpus and the index. Replaying a batch after a failure therefore changes
-nothing twice.
+Each micro-batch goes through the same steps as the batch update and is published as one update of
+the store. A batch replayed after a failure holds only changes that the store has seen, or none of
+its changes have taken effect; either way nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindex.operators import changes as ch
 from spindex.plans import change_jobs
 from spindex.sources.tables import SCHEMAS
-from spindex.streaming.sources import file_stream, run_to_end, stage_batch
+from spindex.streaming.sources import file_stream, run_to_end
 
 
-def stream_index_updates(spark: SparkSession, source: str, root: str, settings, checkpoint: str,
-                         n_buckets: int = change_jobs.N_BUCKETS) -> DataFrame:
-    """Apply every change that reaches ``source`` to the bucketed corpus and index under ``root``."""
-    corpus_path, index_path, log_path = f"{root}/corpus", f"{root}/index", f"{root}/applied"
+def stream_index_updates(spark: SparkSession, source: str, root: str, settings, checkpoint: str) -> DataFrame:
+    """Apply every change that reaches ``source`` to the store under ``root``; returns its index."""
     changes = file_stream(spark, source, SCHEMAS["doc_changes"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = ch.clean_changes(stage_batch(batch, f"{checkpoint}/_input", batch_id))
-        change_jobs.update_index(spark, good, corpus_path, index_path, log_path, settings, n_buckets)
-
-    run_to_end(changes, handle, checkpoint)
-    return spark.read.parquet(index_path).select("term", "doc_id", "positions")
+    run_to_end(changes, lambda batch, _: change_jobs.apply_changes(spark, batch, root, settings), checkpoint)
+    return change_jobs.live_index(spark, root)
