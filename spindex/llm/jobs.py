@@ -11,7 +11,7 @@ from spindex.llm.embeddings import link_embeddings
 from spindex.llm.lines import remove_repeated_lines
 from spindex.llm.neardup import near_duplicates
 from spindex.llm.packing import pack_documents
-from spindex.llm.pieces import decode, encode, load_pieces
+from spindex.llm.pieces import encode_checked, load_pieces
 from spindex.llm.quality import fit_quality, quality_score
 from spindex.llm.rules import apply_rules, words_of
 from spindex.llm.substrings import remove_repeats
@@ -92,5 +92,5 @@ def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = _table(spark, data_dir, "documents").select("doc_id", "text", encode("text", pieces).alias("tokens"))
-    return rows.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", decode("tokens", pieces).eqNullSafe(F.col("text")).alias("round_trip"))
+    rows = _table(spark, data_dir, "documents").select("doc_id", encode_checked("text", pieces).alias("encoded"))
+    return rows.select("doc_id", F.size("encoded.tokens").alias("n_tokens"), "encoded.tokens", "encoded.round_trip")

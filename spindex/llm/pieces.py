@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from spindex.llm.words import slices
 
 SPACE = "▁"
 LONG_WORD = 256
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+SLICE_BYTES = 1 << 20
+KNOWN_IDS = 2 << 20
 
 
 @dataclass
@@ -42,7 +45,10 @@ class Pieces:
         self.letters = {c: k + 1 for k, c in enumerate(letters)}
         self.codes = np.zeros(0x110000, np.uint16)
         self.codes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
-        self.single = {self.text[i]: i for i in ids if len(self.text[i]) == 1}
+        self.single = np.full(len(letters) + 1, -1, np.int64)
+        for i in ids:
+            if len(self.text[i]) == 1:
+                self.single[self.letters[self.text[i]]] = i
         self.longer = np.array([i for i in ids if len(self.text[i]) > 1], np.int64)
         self.depth = -(-max([4, *(len(self.text[i]) for i in ids)]) // 4) * 4
         self.lengths = np.array([len(self.text[i]) for i in self.longer], np.int64)
@@ -52,7 +58,11 @@ class Pieces:
         last = np.where(np.arange(self.depth) < self.lengths[:, None], key, 0xFFFF).astype(">u2")
         self.low, self.high = (np.ascontiguousarray(x).view(f"S{2 * self.depth}").ravel() for x in (key, last))
         byte = {int(i): bytes([k]) for k, i in enumerate(self.byte_ids)}
-        self.raw = [byte.get(i) or (x.replace(SPACE, " ").encode() if self.usable[i] else b"") for i, x in enumerate(self.text)]
+        raw = [byte.get(i) or (x.replace(SPACE, " ").encode() if self.usable[i] else b"") for i, x in enumerate(self.text)]
+        self.raw, self.raw_at = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+        self.rank = np.unique(-self.score, return_inverse=True)[1]
+        cut = "" if "\n" in self.letters else "\n"  # no piece goes over a character that is in none
+        self.word = re.compile(f"{SPACE}+[^{SPACE}{cut}]*|[^{SPACE}{cut}]+" + (cut and f"|{cut}+"))
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -68,11 +78,30 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces([model.id_to_piece(i) for i in ids], np.array([model.get_score(i) for i in ids]), usable, byte_ids)
 
 
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and each key's rank among the different ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.zeros(len(keys), np.uint64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return order, ranks
+
+
 def _edges(codes: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, piece id) of every occurrence of a piece of two or more characters in the coded text."""
-    padded = np.concatenate([codes, np.zeros(pieces.depth, np.uint16)]).astype(">u2")
-    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, pieces.depth)[:len(codes)])
-    order = np.lexsort([x for x in suffixes.view(">u8").astype(np.uint64).T[::-1]])
+    """(start, end, piece id) of every occurrence of a piece of two or more characters in the coded text, which ends in 0.
+
+    Suffixes are sorted by their first four characters, then by twice as many each time, until the longest piece is covered.
+    """
+    padded = np.concatenate([codes, np.zeros(pieces.depth, np.uint16)])
+    wide = padded.astype(np.uint64)
+    n, width = len(codes), 4
+    order, ranks = _ranks(wide[:n] << 48 | wide[1:n + 1] << 32 | wide[2:n + 2] << 16 | wide[3:n + 3])
+    while width < pieces.depth:
+        ranks <<= 32
+        ranks[:-width] |= ranks[width:] >> 32
+        order, ranks = _ranks(ranks)
+        width *= 2
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded.astype(">u2"), pieces.depth)
     ordered = suffixes[order].view(f"S{2 * pieces.depth}").ravel()
     low, high = np.searchsorted(ordered, pieces.low, "left"), np.searchsorted(ordered, pieces.high, "right")
     count = high - low
@@ -124,13 +153,12 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     codes[first + lengths] = 0
     word = np.repeat(np.arange(len(words)), lengths + 1)
     start, end, piece = _edges(codes, pieces)
-    order = np.lexsort([start, -pieces.score[piece], word[start]])
+    order = np.argsort(start)
+    start, end, piece = start[order], end[order], piece[order]
+    order = np.argsort(word[start] * len(pieces.text) + pieces.rank[piece], kind="stable")
     start, end, piece = start[order], end[order], piece[order]
     own, after = word[start], np.arange(1, len(points) + 2)
-    single = np.full(len(pieces.letters) + 1, -1, np.int64)
-    for letter, i in pieces.single.items():
-        single[pieces.letters[letter]] = i
-    ids = single[codes]
+    ids = pieces.single[codes]
     long = lengths > LONG_WORD
     after[first + lengths] = len(points)  # no edge goes on behind a word
     short = ~long[own]
@@ -152,43 +180,102 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     return ids, np.searchsorted(own, np.arange(len(words) + 1))
 
 
+class _Encoder:
+    """Encodes texts slice by slice and keeps the ids of the words it has met, up to ``KNOWN_IDS`` ids."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if len(self.ids) > KNOWN_IDS:
+            self.forget()
+        number, known = self.number, len(self.number)
+        rows, ends = [np.zeros(0, np.int64)], [0]
+        for value in texts.to_pylist():
+            found = self.pieces.word.findall(SPACE + value.replace(" ", SPACE)) if value else []
+            rows.append(np.array([number.setdefault(w, len(number)) for w in found], np.int64))
+            ends.append(ends[-1] + len(found))
+        if len(number) > known:
+            ids, at = encode_words(list(number)[known:], self.pieces)
+            self.at = np.concatenate([self.at, at[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        words = np.concatenate(rows)
+        count = self.at[words + 1] - self.at[words]
+        total = np.concatenate([[0], np.cumsum(count)])
+        values = self.ids[np.arange(total[-1]) - np.repeat(total[:-1] - self.at[words], count)]
+        mask = texts.is_null() if texts.null_count else None
+        return pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(values), mask=mask)
+
+
 def encode(text: Column | str, pieces: Pieces) -> Column:
     """Piece ids of each whole text, as an array of int; null stays null and an empty text gives an empty array."""
 
     @F.arrow_udf("array<int>")
-    def ids_of(column: pa.Array) -> pa.Array:
-        chunks = [pa.array([], pa.list_(pa.int32()))]
-        for _, part in slices(column, 4 << 20):
-            number: dict[str, int] = {}
-            rows, ends = [], [0]
-            for value in part:
-                value = value.as_py()
-                found = _WORD.findall(SPACE + value.replace(" ", SPACE)) if value else []
-                rows.append(np.array([number.setdefault(w, len(number)) for w in found], np.int64))
-                ends.append(ends[-1] + len(found))
-            if number:
-                ids, at = encode_words(list(number), pieces)
-                words = np.concatenate(rows)
-                count = at[words + 1] - at[words]
-                total = np.concatenate([[0], np.cumsum(count)])
-                values = ids[np.arange(total[-1]) - np.repeat(total[:-1] - at[words], count)]
-                offsets = total[ends]
-            else:
-                values, offsets = np.zeros(0), np.zeros(len(part) + 1)
-            mask = part.is_null() if part.null_count else None
-            chunks.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(np.int32)), mask=mask))
-        return pa.concat_arrays(chunks)
+    def ids_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(pieces)
+        for column in columns:
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(encoder.encode(part) for _, part in slices(column, SLICE_BYTES))])
 
     return ids_of(text)
 
 
+def decode_ids(rows: pa.Array, pieces: Pieces) -> pa.Array:
+    """The texts of lists of piece ids; a text that is not valid UTF-8 gets replacement characters."""
+    ids = rows.flatten().to_numpy(zero_copy_only=False)
+    size = pieces.raw_at[ids + 1] - pieces.raw_at[ids]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    data = pieces.raw[np.arange(ends[-1]) - np.repeat(ends[:-1] - pieces.raw_at[ids], size)]
+    length = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+    at = ends[np.concatenate([[0], np.cumsum(length)])]
+    begin = at[:-1][at[1:] > at[:-1]]
+    kept = np.ones(len(data), bool)
+    kept[begin] = data[begin] != ord(" ")  # the space that encoding puts before a text
+    at = np.concatenate([[0], np.cumsum(kept)])[at]
+    raw = data[kept].tobytes()
+    try:
+        raw.decode()
+        whole = not any(raw[i] & 0xC0 == 0x80 for i in at if i < len(raw))
+    except UnicodeDecodeError:
+        whole = False
+    valid = rows.is_valid()
+    if not whole:
+        return pa.array([raw[a:b].decode("utf-8", "replace") if v else None for a, b, v in zip(at[:-1], at[1:], valid.to_pylist(), strict=True)], pa.string())
+    texts = pa.StringArray.from_buffers(len(rows), pa.py_buffer(at.astype(np.int32)), pa.py_buffer(raw))
+    return pc.if_else(valid, texts, pa.scalar(None, pa.string()))
+
+
 def decode(ids: Column | str, pieces: Pieces) -> Column:
     """The text of each array of piece ids; null stays null. Equals the encoded text, unless that held U+2581, which reads as a space."""
 
     @F.arrow_udf("string")
     def text_of(column: pa.Array) -> pa.Array:
-        raw = pieces.raw
-        join = lambda row: b"".join([raw[i] for i in row]).decode("utf-8", "replace")
-        return pa.array([None if row.as_py() is None else join(row.as_py()).removeprefix(" ") for row in column], pa.string())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=0)).tolist()
+        parts = [column.slice(a, b - a) for a, b in zip([0, *cuts], [*cuts, len(column)], strict=True)]
+        return pa.concat_arrays([decode_ids(part, pieces) for part in parts])
 
     return text_of(ids)
+
+
+def encode_checked(text: Column | str, pieces: Pieces) -> Column:
+    """A struct of ``tokens``, as :func:`encode` gives them, and ``round_trip``: whether these decode to the text."""
+
+    @F.arrow_udf("tokens array<int>, round_trip boolean")
+    def checked(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(pieces)
+        names = ["tokens", "round_trip"]
+        none = pa.StructArray.from_arrays([pa.array([], pa.list_(pa.int32())), pa.array([], pa.bool_())], names)
+        for column in columns:
+            parts = [none]
+            for _, part in slices(column, SLICE_BYTES):
+                ids = encoder.encode(part)
+                same = pc.fill_null(pc.equal(decode_ids(ids, pieces), part.cast(pa.string())), True)
+                parts.append(pa.StructArray.from_arrays([ids, same], names))
+            yield pa.concat_arrays(parts)
+
+    return checked(text)

@@ -4,7 +4,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from spindex.llm.pieces import decode, encode, load_pieces
+from spindex.llm.pieces import decode, encode, encode_checked, load_pieces
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -18,10 +18,11 @@ def test_equals_the_library_and_decodes(spark, sf0001):
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     pieces, model = load_pieces(MODEL), SentencePieceProcessor(model_file=MODEL)
     frame = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4).withColumn("ids", encode("text", pieces))
-    for row in frame.withColumn("back", decode("ids", pieces)).collect():
+    for row in frame.withColumn("back", decode("ids", pieces)).withColumn("checked", encode_checked("text", pieces)).collect():
         text = texts[row.id]
         assert row.ids == (None if text is None else model.encode(text)), repr(text)[:80]
         assert row.back == text
+        assert row.checked == (row.ids, True)
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
