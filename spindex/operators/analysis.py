@@ -76,6 +76,8 @@ def settings_from_table(stop_words: DataFrame, list_name: str = "default", **kw)
 
 # ---------------------------------------------------------------- tokens
 
+# Inputs below this size are spread over all task slots before they are tokenized.
+SMALL_INPUT_BYTES = 1 << 30
 REPEATED_KEY_BROADCAST_ROWS = 1_000_000
 
 
@@ -97,13 +99,14 @@ def drop_exact_copies(df: DataFrame, key: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer partitions than task slots.
+    """Deal an input that Spark estimates at under ``SMALL_INPUT_BYTES`` out to all task slots.
 
-    Large inputs arrive as many file splits and are left alone; a small table
-    stored in one or two row groups would otherwise run on one or two cores.
+    A small table stored in one or two row groups would otherwise run on one or two cores. Larger inputs
+    arrive as many file splits and are left alone. The estimate comes from the plan and starts no job.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    small = int(str(size)) < SMALL_INPUT_BYTES
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if small else df
 
 
 def doc_token_arrays(docs: DataFrame, settings: AnalyzerSettings, id_col: str = "doc_id",

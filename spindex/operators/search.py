@@ -1,6 +1,6 @@
 """Batch search over a positional index.
 
-Two searches share one plan shape:
+There are two searches:
 
 * **literal search** is the legacy search mode kept for compatibility: a query line is the
   set of its cleaned words, unknown words are ignored, and the answer is the
@@ -8,26 +8,23 @@ Two searches share one plan shape:
 * **phrase search** analyzes the line like a document and finds every start
   ``p`` where term ``i`` of the phrase occurs at ``p + i``.
 
-Both anchor each query on its rarest term (smallest collection frequency), turn
-the anchor's postings into candidates, and verify every other term with
-``array_contains`` on that term's positions in the candidate's document. This
-keeps intermediate rows proportional to the rarest term instead of to the sum
-of all terms' postings. Repeated query texts are searched once and fanned out
-to their lines afterwards.
+Phrase search takes its candidates from the rarest term (smallest collection
+frequency) and checks the other terms in each candidate's document, so that
+intermediate rows follow the rarest term instead of the sum of all postings.
+Repeated query texts are searched once, under a number, and fanned out to their
+lines afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindex.session import materialize
-
 from spindex.functions.text import clean_query_words
+from spindex.session import materialize
 
-# Query-side tables (distinct query terms, anchors, phrase terms) up to this
-# many rows are broadcast; larger batches are joined by shuffle.
-QUERY_BROADCAST_ROWS = 2_000_000
+# Distinct query terms up to this many rows are broadcast; larger sets are joined by shuffle.
+QUERY_BROADCAST_ROWS = 500_000
 
 
 def _maybe_broadcast(df: DataFrame, limit: int = QUERY_BROADCAST_ROWS) -> DataFrame:
@@ -71,7 +68,7 @@ def intersect_locations(locations: DataFrame, keys: list[str]) -> DataFrame:
     return per.join(n, keys).where(F.col("__k") == F.col("__n")).select(*keys, "doc_id", "pos")
 
 
-# ---------------------------------------------------------------- shared plan
+# ---------------------------------------------------------------- index lookups
 
 # Up to this many distinct query terms are also pushed into the index scan as a
 # literal IN list, so term-sorted Parquet files skip row groups by their statistics.
@@ -94,64 +91,66 @@ def term_frequencies(postings: DataFrame, terms: DataFrame) -> tuple[DataFrame,
     return post, cf
 
 
-def anchored_match(qt: DataFrame, postings: DataFrame, key: str, require_all: bool) -> DataFrame:
-    """Core matcher: (key, q_off, term) query rows against postings -> (key, doc_id, pos).
+def with_text_ids(texts: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Search each different, not empty word list of ``column`` once: (qid, column) of these, and ``texts`` with ``qid`` in its place."""
+    distinct = texts.select(column).where(F.size(column) > 0).distinct()
+    distinct = materialize(distinct.withColumn("qid", F.monotonically_increasing_id()), "query-texts")
+    return distinct, texts.join(distinct, column).drop(column)
 
-    ``require_all``: every row must match (phrase search); otherwise rows whose
-    term is not indexed are ignored (literal search). A hit at start ``p`` needs
-    each row's term at position ``p + q_off``.
+
+def phrase_matches(qt: DataFrame, postings: DataFrame) -> DataFrame:
+    """(qid, doc_id, pos) of every start ``pos`` where each of a phrase's terms (qid, q_off, term) is at ``pos + q_off``.
+
+    The rarest term gives the candidates, the second rarest is checked next, and the other terms only where both fit.
+    Query tables are stored first, so that Spark broadcasts them by their size in bytes.
     """
-    qt = materialize(qt, "query-terms")
     post, cf = term_frequencies(postings, qt)
-    rows = qt.join(cf, "term", "left")
-    if require_all:
-        per = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(F.coalesce("cf", F.lit(0))).alias("m"),
-                                    F.min(F.struct("cf", "q_off", "term")).alias("a"))
-        anchors = per.where(F.col("m") > 0)
+    rarest_first = Window.partitionBy("qid").orderBy(F.col("cf").asc_nulls_first(), "q_off")
+    whole = Window.partitionBy("qid")
+    ranked = qt.join(cf, "term", "left").select(
+        "qid", "q_off", "term", F.row_number().over(rarest_first).alias("rank"),
+        F.count(F.lit(1)).over(whole).alias("n"), F.count("cf").over(whole).alias("n_indexed"))
+    terms = materialize(ranked.where("n = n_indexed").drop("n_indexed"), "phrase-terms")
+
+    starts = (terms.where("rank = 1").join(post, "term")
+              .select("qid", "n", "doc_id", "q_off", F.explode("positions").alias("at"))
+              .select("qid", "n", "doc_id", (F.col("at") - F.col("q_off")).alias("pos")).where("pos >= 0"))
+
+    def fitting(candidates: DataFrame, checked: DataFrame) -> DataFrame:
+        return (candidates.join(checked.select("qid", "q_off", "term"), "qid").join(post, ["term", "doc_id"])
+                .where(F.expr("array_contains(positions, pos + q_off)")).select("qid", "n", "doc_id", "pos"))
+
+    pairs = materialize(fitting(starts.where("n > 1"), terms.where("rank = 2")), "phrase-candidates")
+    longer = (fitting(pairs.where("n > 2"), terms.where("rank > 2")).groupBy("qid", "n", "doc_id", "pos")
+              .agg(F.count(F.lit(1)).alias("k")).where("k = n - 2"))
+    found = ("qid", "doc_id", "pos")
+    return starts.where("n = 1").select(*found).unionByName(pairs.where("n = 2").select(*found)).unionByName(longer.select(*found))
+
+
+def literal_search(word_sets: DataFrame, postings: DataFrame, keys: list[str], shared_positions: bool = True) -> DataFrame:
+    """(keys..., doc_id, pos): the legacy search's answer for each line.
+
+    Where no two terms of the index share a position, as in an index built from texts, only lines with one indexed
+    word have an answer. ``shared_positions=False`` says so and leaves out the search for the others.
+    """
+    distinct, lines = with_text_ids(word_sets.select(*keys, F.array_sort("words").alias("words")), "words")
+    qt = distinct.select("qid", F.explode("words").alias("term"))
+    post = restrict_to_terms(postings, qt)
+    matched = qt.join(post.select("term").distinct(), "term")
+    if shared_positions:
+        hits = phrase_matches(matched.select("qid", F.lit(0).alias("q_off"), "term"), post)
     else:
-        rows = rows.where(F.col("cf").isNotNull())
-        anchors = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min(F.struct("cf", "q_off", "term")).alias("a"))
-        qt = rows.select(key, "q_off", "term")
-    anchors = anchors.select(key, "n", F.col("a.q_off").alias("a_off"), F.col("a.term").alias("a_term"))
-    anchors = materialize(anchors, "anchors")
-    anchors_b = _maybe_broadcast(anchors)
-
-    cand = (post.join(anchors_b, post["term"] == anchors_b["a_term"])
-            .select(key, "n", "doc_id", F.explode("positions").alias("__p"), "a_off")
-            .select(key, "n", "doc_id", (F.col("__p") - F.col("a_off")).alias("start"), "a_off")
-            .where(F.col("start") >= 0))
-    single = cand.where(F.col("n") == 1).select(key, "doc_id", F.col("start").alias("pos"))
-
-    others = (qt.join(anchors.select(key, "a_off", "a_term"), key)
-              .where((F.col("q_off") != F.col("a_off")) | (F.col("term") != F.col("a_term")))
-              .select(key, "q_off", "term"))
-    multi = cand.where(F.col("n") > 1).select(key, "n", "doc_id", "start")
-    checks = (multi.join(_maybe_broadcast(others), key)
-              .join(post.select("term", "doc_id", "positions"), ["term", "doc_id"])
-              .where(F.expr("array_contains(positions, start + q_off)")))
-    verified = (checks.groupBy(key, "doc_id", "start", "n").agg(F.count(F.lit(1)).alias("k"))
-                .where(F.col("k") == F.col("n") - 1).select(key, "doc_id", F.col("start").alias("pos")))
-    return single.unionByName(verified)
-
-
-def literal_search(word_sets: DataFrame, postings: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., doc_id, pos): the legacy search's answer for each line."""
-    sets = word_sets.select(*keys, F.array_sort("words").alias("qkey"))
-    distinct = sets.select("qkey").where(F.size("qkey") > 0).distinct()
-    qt = distinct.select("qkey", F.lit(0).alias("q_off"), F.explode("qkey").alias("term"))
-    hits = anchored_match(qt, postings, "qkey", require_all=False)
-    return sets.join(hits, "qkey").select(*keys, "doc_id", F.col("pos").cast("int").alias("pos"))
+        single = matched.groupBy("qid").agg(F.min("term").alias("term"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        hits = materialize(single, "query-words").join(post, "term").select("qid", "doc_id", F.explode("positions").alias("pos"))
+    return lines.join(hits, "qid").select(*keys, "doc_id", F.col("pos").cast("int").alias("pos"))
 
 
 def phrase_search(phrases: DataFrame, postings: DataFrame, keys: list[str],
                   terms_col: str = "terms") -> DataFrame:
     """(keys..., doc_id, pos): every start of each analyzed phrase, overlaps included."""
-    sets = phrases.select(*keys, F.col(terms_col).alias("qkey"))
-    distinct = sets.select("qkey").where(F.size("qkey") > 0).distinct()
-    qt = distinct.select("qkey", F.posexplode("qkey").alias("q_off", "term"))
-    hits = anchored_match(qt, postings, "qkey", require_all=True)
-    return sets.join(hits, "qkey").select(*keys, "doc_id", F.col("pos").cast("int").alias("pos"))
+    distinct, lines = with_text_ids(phrases.select(*keys, F.col(terms_col).alias("terms")), "terms")
+    hits = phrase_matches(distinct.select("qid", F.posexplode("terms").alias("q_off", "term")), postings)
+    return lines.join(hits, "qid").select(*keys, "doc_id", F.col("pos").cast("int").alias("pos"))
 
 
 def query_status(word_sets: DataFrame, index_terms: DataFrame, keys: list[str]) -> DataFrame:

@@ -87,7 +87,7 @@ def intersect_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy search's answer: intersected locations of the matched words."""
     sets = sr.query_word_sets(query_lines(spark, data_dir), LINE_KEYS)
-    return sr.literal_search(sets, _file_index(spark, data_dir), LINE_KEYS)
+    return sr.literal_search(sets, _file_index(spark, data_dir), LINE_KEYS, shared_positions=False)
 
 
 def query_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def search_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     sets = sr.query_word_sets(lines, LINE_KEYS)
     index = _file_index(spark, data_dir)
     status = sr.query_status(sets, index, LINE_KEYS)
-    hits = sr.literal_search(sets, index, LINE_KEYS)
+    hits = sr.literal_search(sets, index, LINE_KEYS, shared_positions=False)
     header = lines.select(*LINE_KEYS, F.lit(0).alias("kind"), F.lit(None).cast("string").alias("doc_id"),
                           F.lit(None).cast("int").alias("pos"), F.col("line").alias("text"))
     missing = status.where("not_found").select(*LINE_KEYS, F.lit(1).alias("kind"),
