@@ -67,7 +67,7 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 
 def _feature_lists(column: pa.Array) -> pa.Array:
     rows = []
-    for _, part in slices(column, 1):
+    for part in (column.slice(i, 1) for i in range(len(column))):
         found, shares = [], []
         for features, at in _families(*text_bytes(part)):
             own = features[at[0]:at[-1]]
