@@ -4,7 +4,8 @@ Everything is a DataFrame expression. Texts are described by two histograms, one
 over character classes and one over a language's commonest words. The
 references are the mean histograms of each language in the corpus itself. The
 Jensen-Shannon distance to them is judged only for texts that are long enough
-for their histograms to be stable.
+for their histograms to be stable. How far a text without any common word lies
+from its reference depends on the language, so the limit is a share of that distance.
 """
 
 from __future__ import annotations
@@ -101,23 +102,27 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least_words: int = 50,
-                most_character_distance: float = 0.3, most_word_distance: float = 0.4) -> DataFrame:
+                most_character_distance: float = 0.3, most_word_distance: float = 0.4, most_word_share: float = 0.95) -> DataFrame:
     """One row per document: its counts, both distances to its language, and whether it is kept.
 
     Columns: ``id_col``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under 10 words, or over a
     fifth of the words in repeated windows), kept, character_distance and word_distance. Texts of fewer than ``least_words``
-    words are judged by the base rules alone; their distances are null.
+    words are judged by the base rules alone; their distances are null. The word distance may be at most ``most_word_distance``
+    and, where the language's common words are known, ``most_word_share`` of the distance of a text that has none of them.
     """
     counts = materialize(measure(docs, id_col, text_col, lang_col), "rule-counts")
     means = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"mean_{name}")
     references = counts.where(F.col("n_words") >= least_words).groupBy("lang").agg(
         means("character_shares", len(CHARACTER_CLASSES) + 2), means("word_shares", len(COMMON_WORDS["en"]) + 1))
+    without = distance(F.array(*[F.lit(0.0)] * len(COMMON_WORDS["en"]), F.lit(1.0)), F.col("mean_word_shares"))
+    references = references.withColumn("word_limit", F.when(F.col("lang") == "other", most_word_distance).otherwise(
+        F.least(F.lit(most_word_distance), most_word_share * without)))
     judged = F.col("n_words") >= least_words
     rows = counts.join(F.broadcast(references), "lang", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
         F.when(judged, distance(F.col("character_shares"), F.col("mean_character_shares"))).alias("character_distance"),
-        F.when(judged, distance(F.col("word_shares"), F.col("mean_word_shares"))).alias("word_distance"))
-    near = (F.coalesce("character_distance", F.lit(0.0)) <= most_character_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= most_word_distance)
+        F.when(judged, distance(F.col("word_shares"), F.col("mean_word_shares"))).alias("word_distance"), "word_limit")
+    near = (F.coalesce("character_distance", F.lit(0.0)) <= most_character_distance) & F.coalesce(F.col("word_distance") <= F.col("word_limit"), F.lit(True))
     return rows.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & near).alias("kept"), "character_distance", "word_distance")

@@ -1,5 +1,6 @@
 """Held-out accuracy of the two classifiers, and the rules' counts against a plain-Python version."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spindex.llm.jobs import fold, score_quality, score_toxicity
 from spindex.llm.quality import fit_quality, quality_score
-from spindex.llm.rules import apply_rules
+from spindex.llm.rules import COMMON_WORDS, apply_rules
 from spindex.llm.toxicity import fit_toxicity, toxicity_score
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,3 +71,14 @@ def test_rule_counts_equal_plain_python(spark, sf0001):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == counts(texts[r.doc_id]), r.doc_id
         assert not (r.base_failed and r.kept)
     assert apply_rules(docs.where("false")).count() == 0
+
+
+def test_rejects_texts_without_common_words(spark):
+    """Texts made up for the test: a sixth of the ordinary ones' words are common; the others have none."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("bcdeiklmnorstu", k=5))
+    text = lambda common: " ".join(rng.choice(common) if common and i % 6 == 0 else word() for i in range(120))
+    rows = [(lang, bool(k % 10), text(words if k % 10 else [])) for lang, words in COMMON_WORDS.items() for k in range(40)]
+    rows += [("xx", True, text([])) for _ in range(10)] + [("xx", True, text(COMMON_WORDS["en"]))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, ordinary boolean, text string")
+    assert {r.doc_id: r.kept for r in apply_rules(docs).collect()} == {i: ordinary for i, (_, ordinary, _) in enumerate(rows)}
