@@ -4,7 +4,8 @@ A line is the set of its words, A-Z read as a-z. Words are ordered from rare to
 table of hashed counts, so that two similar lines share one of their first words (prefix
 filter). Lines that share one are compared if their lengths and the places of the shared
 word still allow the similarity and bitmaps of their words differ little enough, and then
-on their full sets. Equal sets are compared once.
+on their full sets. Equal sets are compared once. Short lines can match only equal sets,
+as one word more or less already makes them too different; they need no prefix.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _prefixes(rarity: np.ndarray, similarity: float, least_words: int):
+def _prefixes(rarity: np.ndarray, similarity: float):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, part in slices(batch["text"]):
@@ -90,14 +91,14 @@ def _prefixes(rarity: np.ndarray, similarity: float, least_words: int):
                 bit = words >> U64(56)
                 bitmap = [np.bitwise_xor.reduceat(np.where(bit >> U64(6) == U64(k), U64(1) << (bit & U64(63)), U64(0)), first) for k in range(BITMAP_WORDS)]
                 same = np.add.reduceat(mix(words), first)
-                length = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
-                long = n >= least_words
-                in_prefix = np.arange(len(words)) - np.repeat(first, n) < np.repeat(np.where(long, length, 0), n)
-                ids = batch["id"].slice(begin, len(part)).take(pa.array(text[long]))
-                yield pa.record_batch({"id": ids, "line": pa.array(line[long].astype(np.int32)), "n": pa.array(n[long].astype(np.int32)),
-                                       "same": pa.array(same[long].view(np.int64)),
-                                       "bitmap": _lists(np.stack(bitmap, axis=1)[long].reshape(-1).view(np.int64), np.full(long.sum(), BITMAP_WORDS)),
-                                       "prefix": _lists(words[in_prefix].view(np.int64), length[long])})
+                long = n >= similarity * (n + 1) - 1e-9  # similar to a set with one word more
+                length = np.where(long, n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1, 0)
+                in_prefix = np.arange(len(words)) - np.repeat(first, n) < np.repeat(length, n)
+                ids = batch["id"].slice(begin, len(part)).take(pa.array(text))
+                yield pa.record_batch({"id": ids, "line": pa.array(line.astype(np.int32)), "n": pa.array(n.astype(np.int32)),
+                                       "same": pa.array(same.view(np.int64)),
+                                       "bitmap": _lists(np.stack(bitmap, axis=1)[long].reshape(-1).view(np.int64), np.where(long, BITMAP_WORDS, 0)),
+                                       "prefix": _lists(words[in_prefix].view(np.int64), length)})
     return read
 
 
@@ -167,15 +168,14 @@ def _without_lines(column: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9) -> DataFrame:
     """``docs`` without the lines whose word set has a Jaccard similarity of at least ``similarity`` to an earlier line's.
 
     Ids are unique integers; lines are ordered by id and place. The result has the columns of ``docs`` and ``removed_lines``,
-    the count. Lines with fewer than ``least_words`` different words stay, as do null and empty texts. A text may lose
-    all its lines and is then empty.
+    the count. Lines without words stay, as do null and empty texts. A text may lose all its lines and is then empty.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = materialize(texts.mapInArrow(_prefixes(word_counts(texts), similarity, least_words),
+    found = materialize(texts.mapInArrow(_prefixes(word_counts(texts), similarity),
                                          "id long, line int, n int, same long, bitmap array<long>, prefix array<long>"), "lines")
     firsts = materialize(found.groupBy("same", "n").agg(F.min(F.struct("id", "line", "bitmap", "prefix")).alias("first")).select("same", "n", "first.*"), "lines")
     words = firsts.select("id", "line", "n", "bitmap", F.posexplode("prefix").alias("place", "word"))

@@ -3,14 +3,14 @@ import random
 from spindex.llm.lines import remove_repeated_lines
 
 
-def brute_force(rows, similarity, least):
+def brute_force(rows, similarity):
     earlier, out = [], {}
     for i, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
             own = {w.lower() for w in line.encode().split()}
-            match = len(own) >= least and any(len(own & x) >= similarity * len(own | x) - 1e-9 for x in earlier)
-            if len(own) >= least:
+            match = bool(own) and any(len(own & x) >= similarity * len(own | x) - 1e-9 for x in earlier)
+            if own:
                 earlier.append(own)
             if not match:
                 kept.append(line)
@@ -33,7 +33,15 @@ def test_equals_brute_force(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS removed_lines").repartition(4)
     got = remove_repeated_lines(docs)
     assert got.columns == ["doc_id", "text", "id", "removed_lines"]
-    assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == brute_force(rows, 0.9, 5)
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == brute_force(rows, 0.9)
+
+
+def test_short_lines(spark):
+    """Lines made up for the test: the second text repeats only short lines, the third has sets of 8 to 10 words that differ by one."""
+    ten = "a b c d e f g h i j".split()
+    rows = [(1, "}\nTitle\nno no no\n" + " ".join(ten)), (2, "title\n\nNo\n}"), (3, "\n".join(" ".join(ten[:n]) for n in (8, 9, 7, 8)))]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows, 0.9) and got[2] == ("", 3)
 
 
 def test_empty_table(spark):
