@@ -2,11 +2,12 @@
 
 In each pass, vectors are sorted by a key of concatenated random hashes (the signs of
 their projections), and each is compared with its neighbours in that order. Ranks are
-global, so blocks of bounded size cover all windows. A pair counts in the first pass whose window
-holds it. Equal vectors are compared once, whatever their number.
+global, so blocks of bounded size cover all windows. The passes find the components. As a large one
+exceeds every window, links are then counted among all pairs of each component, in pairs of blocks,
+so time grows with the square of a component's size. Equal vectors are compared once, whatever their number.
 
-With the default passes and window, a pair at cosine 0.98 among ten million vectors of
-one label is missed with a probability of about 1 in 1,000.
+With the default passes and window, a pair at cosine 0.98 among ten million evenly spread vectors of
+one label is missed with a probability of about 1 in 1,000, unless other links join the two.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindex.llm.blocks import groups, place_in_blocks
 from spindex.llm.graph import components
 from spindex.operators.ranking import global_rank
 from spindex.session import materialize, scratch_path
 
 PASSES, HASHES = 16, 48
 WINDOW, BLOCK_ROWS = 512, 1024
+COUNT_ROWS = 256
 
 
 def _unit(column: pa.Array) -> list[np.ndarray]:
@@ -43,14 +46,13 @@ def _keys(column: pa.Array) -> pa.Array:
 
 
 def _compare(cosine: float):
-    """Links of one block: each row's number of linked vectors, and a linked id that joins the rows of a component."""
+    """For each row of one block that has links, a linked id that joins the rows of a component."""
     def read(table: pa.Table) -> pa.Table:
-        rank, pas, part, ids, own, weight = (table[c].to_numpy() for c in ("rank", "pass", "part", "id", "own", "weight"))
+        rank, pas, part, ids, own = (table[c].to_numpy() for c in ("rank", "pass", "part", "id", "own"))
         order = np.argsort(rank)
-        rank, pas, part, ids, own, weight = (x[order] for x in (rank, pas, part, ids, own, weight))
-        ranks = np.array(table["ranks"].to_pylist(), np.int64).reshape(-1, PASSES)[order]
+        rank, pas, part, ids, own = (x[order] for x in (rank, pas, part, ids, own))
         vectors = _unit(table["vector"].combine_chunks())
-        total, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        label = np.arange(len(ids))
         found: list[tuple[np.ndarray, np.ndarray]] = []
         for size in {len(x) for x in vectors}:
             rows = np.array([k for k, i in enumerate(order) if len(vectors[i]) == size])
@@ -61,14 +63,7 @@ def _compare(cosine: float):
                 near &= (part[mine, None] == part[rows]) & (pas[mine, None] == pas[rows]) & own[mine, None]
                 gap = rank[rows] - rank[mine, None]
                 i, j = np.nonzero(near & (gap > 0) & (gap <= WINDOW))
-                i, j = mine[i], rows[j]
-                found.append((i, j))
-                earlier = np.zeros(len(i), bool)
-                for k in range(PASSES):
-                    earlier |= (k < pas[i]) & (np.abs(ranks[i, k] - ranks[j, k]) <= WINDOW)
-                i, j = i[~earlier], j[~earlier]
-                np.add.at(total, i, weight[j])
-                np.add.at(total, j, weight[i])
+                found.append((mine[i], rows[j]))
         i, j = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (label[:0], label[:0])
         while True:
             before = label.copy()
@@ -76,7 +71,24 @@ def _compare(cosine: float):
             np.minimum.at(label, j, label[i])
             if (label == before).all():
                 break
-        return pa.table({"a": ids, "b": ids[label], "n": total})
+        linked = label != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[label[linked]]})
+    return read
+
+
+def _count_links(cosine: float):
+    """How many vectors each row is linked with, among those that it meets under one key."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches):
+            side, weight = rows["side"].to_numpy(), rows["weight"].to_numpy()
+            vectors = rows["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), -1)
+            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            near = vectors @ vectors.T >= cosine
+            np.fill_diagonal(near, False)
+            if side.min() < side.max():
+                near &= side[:, None] != side
+            yield pa.record_batch({"id": rows["id"], "n": pa.array(near @ weight)})
     return read
 
 
@@ -97,14 +109,17 @@ def link_embeddings(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     hashes = F.arrow_udf(_keys, "array<bigint>")
     keys = classes.select("id", "part", hashes("vector").alias("keys")).select("id", "part", F.posexplode("keys").alias("pass", "key"))
     ranked = materialize(global_rank(keys, ["pass", "part", "key", "id"], scratch_path(table.sparkSession, "order"), "rank"), "ranks")
-    ranks = ranked.groupBy("id").agg(F.transform(F.sort_array(F.collect_list(F.struct("pass", "rank"))), lambda x: x["rank"]).alias("ranks"))
     block = F.floor(F.col("rank") / BLOCK_ROWS)
     placed = ranked.select("id", "rank", "pass", F.explode(F.when(F.col("rank") % BLOCK_ROWS < WINDOW, F.array(block, block - 1)).otherwise(F.array(block))).alias("block"))
     placed = placed.withColumn("own", F.col("block") == block)
-    found = materialize(placed.join(classes.join(ranks, "id"), "id").select("block", "rank", F.col("pass").cast("long"), "part", "id", "own", "weight", "ranks", "vector")
-                        .groupBy("block").applyInArrow(_compare(cosine), "a long, b long, n long"), "found")
-    counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
-    labels = components(found.select("a", "b")).withColumnRenamed("id", "first")
+    found = placed.join(classes.select("id", "part", "vector"), "id").select("block", "rank", F.col("pass").cast("long"), "part", "id", "own", "vector") \
+        .groupBy("block").applyInArrow(_compare(cosine), "a long, b long")
+    labels = components(found)
+    members = labels.join(labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("members")), "component_id")
+    met = place_in_blocks(members, "component_id", "members", F.col("id"), COUNT_ROWS).join(classes.select("id", "weight", "vector"), "id")
+    counts = met.select("key", "side", "id", "weight", "vector").repartition("key").sortWithinPartitions("key") \
+        .mapInArrow(_count_links(cosine), "id long, n long").groupBy(F.col("id").alias("first")).agg(F.sum("n").alias("n"))
+    labels = labels.withColumnRenamed("id", "first")
     firsts = classes.select("part", "same", "check", F.col("id").alias("first"), "weight").join(counts, "first", "left").join(labels, "first", "left")
     keyed = rows.select("id", F.when(F.col("usable"), F.col("part")).alias("part"), *same)
     component = F.coalesce("component_id", "first", "id")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from spindex.llm.embeddings import link_embeddings
 from spindex.llm.packing import pack, pack_documents
@@ -49,3 +50,16 @@ def test_links_equal_brute_force(spark):
             todo += new
         want[i] = (len(links.get(i, ())), min(seen), min(seen) == i)
     assert {r[0]: tuple(r[1:]) for r in link_embeddings(frame).collect()} == want
+
+
+def test_counts_all_links_of_a_large_group(spark):
+    """Vectors made up for the test: 8,000 near copies of one vector, far more than a window holds."""
+    rng = np.random.default_rng(5)
+    vectors = (rng.standard_normal(32) + rng.normal(0, 0.1, (8000, 32))).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    similar = unit @ unit.T
+    table = pa.table({"vec_id": np.arange(8000), "embedding": pa.array(list(vectors), pa.list_(pa.float32())), "label": np.ones(8000, int)})
+    rows = link_embeddings(spark.createDataFrame(table).repartition(4)).collect()
+    got = np.array([r.n_links for r in sorted(rows, key=lambda r: r.vec_id)])
+    assert ((similar >= 0.98 + 1e-9).sum(axis=1) - 1 <= got).all() and (got <= (similar >= 0.98 - 1e-9).sum(axis=1) - 1).all()
+    assert {r.component_id for r in rows} == {0}
