@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindex.llm.embeddings import link_embeddings
 from spindex.llm.lines import remove_repeated_lines
+from spindex.llm.mixing import mix_sources
 from spindex.llm.neardup import near_duplicates
 from spindex.llm.packing import pack_documents
 from spindex.llm.pieces import encode_checked, load_pieces
 from spindex.llm.quality import fit_quality, quality_score
+from spindex.llm.ranked import ranked_search
 from spindex.llm.rules import apply_rules, words_of
 from spindex.llm.substrings import remove_repeats
 from spindex.llm.toxicity import fit_toxicity, toxicity_score
 from spindex.llm.warc import read_packages, write_packages
-from spindex.session import scratch_path
+from spindex.llm.whitening import covariance, fit_whitening, squared_deviation, sums, usable_vectors, whiten
+from spindex.session import materialize, scratch_path
+
+WHITENED_SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+# Weight curves of the sources, dealt out in turn: 5, 2 and 1 on average. The first fades, and the others gain what it loses.
+CURRICULUM = [(6.0, 5.0, 4.0), (1.5, 2.0, 2.5), (0.5, 1.0, 1.5)]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +102,37 @@ def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rows = _table(spark, data_dir, "documents").select("doc_id", encode_checked("text", pieces).alias("encoded"))
     return rows.select("doc_id", F.size("encoded.tokens").alias("n_tokens"), "encoded.tokens", "encoded.round_trip")
+
+
+def rank_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the ten documents that match each benchmark item's words best, out of all documents."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, most_components: int = 32) -> DataFrame:
+    """One row per embedding and component: the embedding's whitened value, and how good the whitening is.
+
+    Numbers are read in steps of 1/64, so that their sums are exact. ``deviation`` is the embedding's squared distance from the
+    mean in these steps, times n squared; ``explained`` is the component's share of the variance, and ``identity_error`` the largest
+    difference between the covariance of all whitened values and the identity.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = materialize(usable_vectors(_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", steps.alias("x")), "vectors")
+    fitted = fit_whitening(rows, "x", most_components)
+    if fitted is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    whitened = materialize(rows.select("vec_id", squared_deviation("x", fitted).alias("deviation"), whiten("x", fitted).alias("values")), "whitened")
+    spread = covariance(whitened, "values", sums(whitened, "values", len(fitted.variances)), fitted.n)
+    explained = F.array(*[F.lit(float(e / fitted.total_variance)) for e in fitted.variances])
+    return whitened.select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(float(np.abs(spread - np.eye(len(spread))).max())).alias("identity_error"))
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a training run reads every document when the sources, by name, weigh 5, 2 and 1 in turn; sorted by first position in the run."""
+    docs = _table(spark, data_dir, "documents")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    curves = F.array(*[F.array(*map(F.lit, curve)) for curve in CURRICULUM])
+    schedules = docs.select("source").distinct().select("source", F.get(curves, (F.row_number().over(by_name) - 1) % len(CURRICULUM)).alias("weights"))
+    return mix_sources(docs, schedules)

@@ -31,26 +31,28 @@ class QualityModel:
     bias: float
 
 
-def _families(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Feature numbers of each family, and the offsets of the texts in them."""
+def _families(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Feature numbers of each family, and where those of each text begin and end; none reaches into the next text."""
     words, _, at = hash_words(data, offsets)
     shift = U64(64 - BITS)
-    pairs = mix(words[1:] - words[:-1]) if len(words) else words
-    out = [(mix(words + U64(1)) >> shift, at), (pairs >> shift, np.minimum(at, len(pairs)))]
+    out = [(mix(words + U64(1)) >> shift, at[:-1], at[1:]),
+           (mix(words[1:] - words[:-1]) >> shift, at[:-1], np.maximum(at[1:] - 1, at[:-1]))]
     if len(data) >= 4:
         codes = np.ndarray((len(data) - 3,), "<u4", np.ascontiguousarray(data), strides=(1,)).copy()
-        ends = np.minimum(offsets, len(codes))
-        small = np.uint32(32 - BITS)
-        out.append((codes * np.uint32(0x9E3779B1) >> small, ends))
-        out.append(((codes << np.uint32(8)) * np.uint32(0x85EBCA6B) >> small, ends))
+        begin, end, small = offsets[:-1], np.maximum(offsets[1:] - 3, offsets[:-1]), np.uint32(32 - BITS)
+        out.append((codes * np.uint32(0x9E3779B1) >> small, begin, end))
+        out.append(((codes << np.uint32(8)) * np.uint32(0x85EBCA6B) >> small, begin, end))
     return out
 
 
 def _log_odds(data: np.ndarray, offsets: np.ndarray, model: QualityModel) -> np.ndarray:
     total = np.full(len(offsets) - 1, model.bias)
-    for features, at in _families(data, offsets):
-        sums = np.concatenate([[0.0], np.cumsum(model.weights[features], dtype=np.float64)])
-        total += (sums[at[1:]] - sums[at[:-1]]) / np.maximum(at[1:] - at[:-1], 1)
+    for features, begin, end in _families(data, offsets):
+        able = end > begin
+        if able.any():  # each text is added up on its own, so that its score does not depend on the texts beside it
+            cuts = np.stack([begin[able], end[able]], axis=1).reshape(-1)
+            sums = np.add.reduceat(np.append(model.weights[features], np.float32(0)).astype(np.float64), cuts)[::2]
+            total[able] += sums / (end - begin)[able]
     return total
 
 
@@ -69,8 +71,8 @@ def _feature_lists(column: pa.Array) -> pa.Array:
     rows = []
     for part in (column.slice(i, 1) for i in range(len(column))):
         found, shares = [], []
-        for features, at in _families(*text_bytes(part)):
-            own = features[at[0]:at[-1]]
+        for features, (begin,), (end,) in _families(*text_bytes(part)):
+            own = features[begin:end]
             found.append(own)
             shares.append(np.full(len(own), 1 / max(len(own), 1)))
         number, place = np.unique(np.concatenate(found).astype(np.int32), return_inverse=True)
@@ -80,15 +82,16 @@ def _feature_lists(column: pa.Array) -> pa.Array:
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = TRAINING_ROWS,
                 size: int = 8, epochs: int = 5, rate: float = 2.0, seed: int = 7) -> QualityModel:
-    """Train on at most ``most_rows`` rows of ``labelled``, chosen by a hash of the text; rows without label are left out.
+    """Train on about ``most_rows`` rows of ``labelled`` at most, chosen by a hash of all columns but the label; rows without label are left out.
 
     Whole texts are read; the features are made by Spark, and the driver holds those of the chosen rows.
     """
     listed = F.arrow_udf(_feature_lists, "struct<feature: array<int>, share: array<float>>")
-    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    row = F.xxhash64(*[c for c in labelled.columns if c != label])  # with the id, so that copies of a text are not all in or all out
+    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), row.alias("row"))
     share = most_rows / max(chosen.count(), 1)
     if share < 1:
-        chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        chosen = chosen.where(F.pmod("row", F.lit(1_000_000)) < int(share * 1_000_000))
     table = chosen.select("label", listed("text").alias("x")).toArrow()
     labels = table["label"].to_numpy()
     lists = table["x"].combine_chunks()

@@ -4,13 +4,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spindex.llm.jobs import fold, score_quality, score_toxicity
-from spindex.llm.quality import fit_quality, quality_score
+from spindex.llm.quality import BITS, QualityModel, _log_odds, fit_quality, quality_score
 from spindex.llm.rules import COMMON_WORDS, apply_rules
 from spindex.llm.toxicity import fit_toxicity, toxicity_score
+from spindex.llm.words import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,3 +85,15 @@ def test_rejects_texts_without_common_words(spark):
     rows += [("xx", True, text([])) for _ in range(10)] + [("xx", True, text(COMMON_WORDS["en"]))]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, ordinary boolean, text string")
     assert {r.doc_id: r.kept for r in apply_rules(docs).collect()} == {i: ordinary for i, (_, ordinary, _) in enumerate(rows)}
+
+
+def test_quality_score_is_the_text_s_own():
+    """The same alone, in any order and beside any other text, also for texts shorter than a feature; made up for the test."""
+    rng = np.random.default_rng(5)
+    texts = ["", "a", "ab", "abc", "abcd", "é", "one", "one two", " ", *("".join(rng.choice(list("abc \né"), n)) for n in rng.integers(0, 60, 40))]
+    model = QualityModel(rng.standard_normal(1 << BITS).astype(np.float32), 0.25)
+    scores = lambda some: _log_odds(*text_bytes(pa.array(some, pa.string())), model).tolist()
+    alone = {text: scores([text])[0] for text in texts}
+    for _ in range(5):
+        order = [texts[i] for i in rng.permutation(len(texts))]
+        assert scores(order) == [alone[text] for text in order]
