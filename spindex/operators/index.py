@@ -24,6 +24,12 @@ def postings_from_occurrences(occ: DataFrame, term_col: str = "term", doc_col: s
             .agg(F.array_sort(F.collect_set(F.col(pos_col).cast("int"))).alias("positions")))
 
 
+def combined_postings(postings: DataFrame) -> DataFrame:
+    """One row per term and document from postings that may list them several times, each position once."""
+    positions = F.array_sort(F.array_distinct(F.flatten(F.collect_list("positions"))))
+    return postings.groupBy("term", "doc_id").agg(positions.alias("positions"))
+
+
 def build_postings(docs: DataFrame, settings: AnalyzerSettings, id_col: str = "doc_id",
                    text_col: str = "text") -> tuple[DataFrame, Vocabulary]:
     """Analyze a corpus and build its postings; returns them with the vocabulary used."""

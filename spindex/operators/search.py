@@ -9,7 +9,7 @@ There are two searches:
   ``p`` where term ``i`` of the phrase occurs at ``p + i``.
 
 Phrase search takes its candidates from the rarest term (smallest collection
-frequency) and checks the other terms in each candidate's document, so that
+frequency) and checks the other terms in each candidate document, so that
 intermediate rows follow the rarest term instead of the sum of all postings.
 Repeated query texts are searched once, under a number, and fanned out to their
 lines afterwards.
@@ -92,39 +92,53 @@ def term_frequencies(postings: DataFrame, terms: DataFrame) -> tuple[DataFrame,
 
 
 def with_text_ids(texts: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Search each different, not empty word list of ``column`` once: (qid, column) of these, and ``texts`` with ``qid`` in its place."""
+    """Search each different, not empty word list of ``column`` once: (qid, column) of these, and ``texts`` with ``qid`` in its place.
+
+    The texts are stored first, so that they are analyzed once.
+    """
+    texts = materialize(texts, "texts")
     distinct = texts.select(column).where(F.size(column) > 0).distinct()
     distinct = materialize(distinct.withColumn("qid", F.monotonically_increasing_id()), "query-texts")
     return distinct, texts.join(distinct, column).drop(column)
 
 
-def phrase_matches(qt: DataFrame, postings: DataFrame) -> DataFrame:
-    """(qid, doc_id, pos) of every start ``pos`` where each of a phrase's terms (qid, q_off, term) is at ``pos + q_off``.
+def terms_by_rarity(qt: DataFrame, cf: DataFrame) -> DataFrame:
+    """``qt`` (qid, q_off, term) with ``n``, the query's number of terms, and ``rank``, 1 for its rarest; queries with an unknown term are left out.
 
-    The rarest term gives the candidates, the second rarest is checked next, and the other terms only where both fit.
-    Query tables are stored first, so that Spark broadcasts them by their size in bytes.
+    The table is stored, so that Spark broadcasts it by its size in bytes.
     """
-    post, cf = term_frequencies(postings, qt)
-    rarest_first = Window.partitionBy("qid").orderBy(F.col("cf").asc_nulls_first(), "q_off")
+    rarest_first = Window.partitionBy("qid").orderBy(F.col("cf").asc_nulls_first(), "q_off", "term")
     whole = Window.partitionBy("qid")
     ranked = qt.join(cf, "term", "left").select(
         "qid", "q_off", "term", F.row_number().over(rarest_first).alias("rank"),
         F.count(F.lit(1)).over(whole).alias("n"), F.count("cf").over(whole).alias("n_indexed"))
-    terms = materialize(ranked.where("n = n_indexed").drop("n_indexed"), "phrase-terms")
+    return materialize(ranked.where("n = n_indexed").drop("n_indexed"), "phrase-terms")
+
+
+def phrase_matches(qt: DataFrame, postings: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """(qid, doc_id, pos) of every start ``pos`` where each of a phrase's terms (qid, q_off, term) is at ``pos + q_off``.
+
+    The rarest term gives the candidates, the second rarest is checked next, and the other terms only where both fit.
+    Each check intersects the starts that two terms allow in a document, at a cost in proportion to their positions.
+    Given ``candidates`` (qid, doc_id), only these are searched.
+    """
+    post, cf = term_frequencies(postings, qt)
+    terms = terms_by_rarity(qt, cf)
 
-    starts = (terms.where("rank = 1").join(post, "term")
-              .select("qid", "n", "doc_id", "q_off", F.explode("positions").alias("at"))
-              .select("qid", "n", "doc_id", (F.col("at") - F.col("q_off")).alias("pos")).where("pos >= 0"))
+    shifted = F.filter(F.transform("positions", lambda p: p - F.col("q_off")), lambda p: p >= 0)
+    starts = terms.where("rank = 1").join(post, "term").select("qid", "n", "doc_id", shifted.alias("starts"))
+    if candidates is not None:
+        starts = starts.join(candidates, ["qid", "doc_id"], "left_semi")
 
     def fitting(candidates: DataFrame, checked: DataFrame) -> DataFrame:
         return (candidates.join(checked.select("qid", "q_off", "term"), "qid").join(post, ["term", "doc_id"])
-                .where(F.expr("array_contains(positions, pos + q_off)")).select("qid", "n", "doc_id", "pos"))
+                .select("qid", "n", "doc_id", F.array_intersect("starts", shifted).alias("starts")).where(F.size("starts") > 0))
 
     pairs = materialize(fitting(starts.where("n > 1"), terms.where("rank = 2")), "phrase-candidates")
-    longer = (fitting(pairs.where("n > 2"), terms.where("rank > 2")).groupBy("qid", "n", "doc_id", "pos")
-              .agg(F.count(F.lit(1)).alias("k")).where("k = n - 2"))
-    found = ("qid", "doc_id", "pos")
-    return starts.where("n = 1").select(*found).unionByName(pairs.where("n = 2").select(*found)).unionByName(longer.select(*found))
+    found = ("qid", "doc_id", F.explode("starts").alias("pos"))
+    longer = (fitting(pairs.where("n > 2"), terms.where("rank > 2")).select("n", *found).groupBy("qid", "n", "doc_id", "pos")
+              .agg(F.count(F.lit(1)).alias("k")).where("k = n - 2").select("qid", "doc_id", "pos"))
+    return starts.where("n = 1").select(*found).unionByName(pairs.where("n = 2").select(*found)).unionByName(longer)
 
 
 def literal_search(word_sets: DataFrame, postings: DataFrame, keys: list[str], shared_positions: bool = True) -> DataFrame:

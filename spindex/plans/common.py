@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from spindex.operators.analysis import AnalyzerSettings, settings_from_table
 from spindex.operators.index import build_postings
-from spindex.session import scratch_path
+from spindex.session import if_stored, scratch_path
 from spindex.sources.index_store import read_index, write_index
 from spindex.sources.tables import read_table
 
@@ -28,6 +28,7 @@ DOCUMENT_INDEX_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("positions", T.ArrayType(T.IntegerType())),
 ])
+INDEX_SCHEMAS = {"text_files": FILE_INDEX_SCHEMA, "documents": DOCUMENT_INDEX_SCHEMA}
 
 _STORED: dict[tuple[str, str, str, str], str] = {}
 _SETTINGS: dict[tuple[str, str, str], AnalyzerSettings] = {}
@@ -69,20 +70,19 @@ def store_index(spark: SparkSession, corpus: DataFrame, settings: AnalyzerSettin
     return read_index(spark, path, schema, settings), path
 
 
-def cached_index(spark: SparkSession, data_dir: str, table: str, settings: AnalyzerSettings) -> DataFrame:
-    """The stored index of corpus ``table``, built on first use in this process."""
+def cached_index_path(spark: SparkSession, data_dir: str, table: str, settings: AnalyzerSettings) -> str:
+    """Where the index of corpus ``table`` is stored; it is built on first use in this process."""
     key = (data_dir, table, settings.to_json(), _version(spark, data_dir, table))
-    schema = FILE_INDEX_SCHEMA if table == "text_files" else DOCUMENT_INDEX_SCHEMA
     path = _STORED.get(key)
-    if path is not None:
-        try:
-            return read_index(spark, path, schema, settings)
-        except Exception:
-            _STORED.pop(key, None)
-    corpus = file_corpus(spark, data_dir) if table == "text_files" else document_corpus(spark, data_dir)
-    df, path = store_index(spark, corpus, settings, f"index-{table}", schema)
-    _STORED[key] = path
-    return df
+    if path is None or if_stored(lambda: spark.read.parquet(path)) is None:
+        corpus = file_corpus(spark, data_dir) if table == "text_files" else document_corpus(spark, data_dir)
+        _, _STORED[key] = store_index(spark, corpus, settings, f"index-{table}", INDEX_SCHEMAS[table])
+    return _STORED[key]
+
+
+def cached_index(spark: SparkSession, data_dir: str, table: str, settings: AnalyzerSettings) -> DataFrame:
+    """The stored index of corpus ``table``."""
+    return read_index(spark, cached_index_path(spark, data_dir, table, settings), INDEX_SCHEMAS[table], settings)
 
 
 def remember_index(data_dir: str, table: str, settings: AnalyzerSettings, path: str) -> None:

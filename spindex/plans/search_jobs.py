@@ -9,7 +9,7 @@ from spindex.operators import search as sr
 from spindex.operators.ranking import global_rank
 from spindex.operators.analysis import term_arrays
 from spindex.plans.common import analyzer, cached_index, query_lines
-from spindex.session import scratch_path
+from spindex.session import materialize, scratch_path
 from spindex.sources.tables import read_table
 
 LINE_KEYS = ["batch_id", "line_no"]
@@ -26,19 +26,20 @@ def query_phrase_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*LINE_KEYS, F.col("q_off").cast("int").alias("q_off"), "term")
 
 
+def query_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(batch_id, line_no, terms): each line's analyzed terms in order."""
+    return term_arrays(query_lines(spark, data_dir), analyzer(spark, data_dir), LINE_KEYS, "line")
+
+
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start position of every query line's analyzed phrase in the file index."""
-    settings = analyzer(spark, data_dir)
-    phrases = term_arrays(query_lines(spark, data_dir), settings, LINE_KEYS, "line")
-    return sr.phrase_search(phrases, _file_index(spark, data_dir), LINE_KEYS)
+    return sr.phrase_search(query_phrases(spark, data_dir), _file_index(spark, data_dir), LINE_KEYS)
 
 
 def search_phrase_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrase search of every query line over the documents index."""
-    settings = analyzer(spark, data_dir)
-    phrases = term_arrays(query_lines(spark, data_dir), settings, LINE_KEYS, "line")
-    index = cached_index(spark, data_dir, "documents", settings)
-    return sr.phrase_search(phrases, index, LINE_KEYS)
+    index = cached_index(spark, data_dir, "documents", analyzer(spark, data_dir))
+    return sr.phrase_search(query_phrases(spark, data_dir), index, LINE_KEYS)
 
 
 def search_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,7 @@ def search_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query line: analyzed term count, phrase hits and matching documents."""
-    settings = analyzer(spark, data_dir)
-    phrases = term_arrays(query_lines(spark, data_dir), settings, LINE_KEYS, "line")
+    phrases = materialize(query_phrases(spark, data_dir), "phrases")
     hits = sr.phrase_search(phrases, _file_index(spark, data_dir), LINE_KEYS)
     counts = hits.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("n_hits"),
                                           F.countDistinct("doc_id").alias("n_docs"))
@@ -110,19 +110,18 @@ def all_terms_present(spark: SparkSession, data_dir: str) -> DataFrame:
 NOT_FOUND = "Phrase NOT Found"
 
 
-def search_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The legacy search's printout as rows: each line, then its locations or 'Phrase NOT Found'.
+def report_rows(lines: DataFrame, index: DataFrame, shared_positions: bool, out_path: str | None = None) -> DataFrame:
+    """(batch_id, line_no, out_no, text): the legacy search's printout for (batch_id, line_no, line).
 
     out_no numbers a line's rows: 0 is the raw line, then the not-found message
     or one 'doc : pos' row per literal hit ordered by doc_id and pos. Ranks come
     from one sorted write, so no line's hits are numbered inside a single task.
     The report is also written as text, to ``out_path`` or a folder under the checkpoint folder.
     """
-    lines = query_lines(spark, data_dir)
+    spark = lines.sparkSession
     sets = sr.query_word_sets(lines, LINE_KEYS)
-    index = _file_index(spark, data_dir)
     status = sr.query_status(sets, index, LINE_KEYS)
-    hits = sr.literal_search(sets, index, LINE_KEYS, shared_positions=False)
+    hits = sr.literal_search(sets, index, LINE_KEYS, shared_positions)
     header = lines.select(*LINE_KEYS, F.lit(0).alias("kind"), F.lit(None).cast("string").alias("doc_id"),
                           F.lit(None).cast("int").alias("pos"), F.col("line").alias("text"))
     missing = status.where("not_found").select(*LINE_KEYS, F.lit(1).alias("kind"),
@@ -139,6 +138,11 @@ def search_report(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return report
 
 
+def search_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The legacy search's printout over the file index: each line, then its locations or 'Phrase NOT Found'."""
+    return report_rows(query_lines(spark, data_dir), _file_index(spark, data_dir), False, out_path)
+
+
 # Reference SQL (DuckDB dialect): the legacy cleaning of query lines into word sets.
 QUERY_TERMS_SQL = """
 WITH w AS (

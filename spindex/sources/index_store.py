@@ -4,6 +4,7 @@ Layout of an index folder::
 
     <path>/part-*.parquet     postings, range-partitioned and sorted by term, doc_id
     <path>/_analyzer/         one text line: the AnalyzerSettings as JSON
+    <path>/_<name>/           further tables made from the postings when first needed
 
 Folders whose names start with ``_`` are ignored by Parquet readers, so the
 settings never mix with the postings. Writing fails when the folder exists
@@ -12,11 +13,15 @@ unless a mode says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindex.operators.analysis import AnalyzerSettings
+from spindex.session import if_stored
+from spindex.sources.published import publish, published
 
 SETTINGS_DIR = "_analyzer"
 
@@ -27,11 +32,8 @@ def write_settings(spark: SparkSession, path: str, settings: AnalyzerSettings) -
 
 
 def read_settings(spark: SparkSession, path: str) -> AnalyzerSettings | None:
-    try:
-        row = spark.read.text(f"{path}/{SETTINGS_DIR}").first()
-    except Exception:
-        return None
-    return AnalyzerSettings.from_json(row.value) if row else None
+    stored = if_stored(lambda: spark.read.text(f"{path}/{SETTINGS_DIR}"))
+    return AnalyzerSettings.from_json(stored.first().value) if stored else None
 
 
 def write_index(postings: DataFrame, path: str, settings: AnalyzerSettings | None = None,
@@ -60,3 +62,10 @@ def read_index(spark: SparkSession, path: str, schema: T.StructType | None = Non
         if stored != settings:
             raise ValueError(f"index at {path} was built with different analyzer settings")
     return df
+
+
+def beside_index(spark: SparkSession, path: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` kept beside the index at ``path``: made and published on first use, and read from then on."""
+    root = f"{path}/_{name}"
+    found = published(spark, root)
+    return spark.read.parquet(found[-1][1] if found else publish(spark, root, name, lambda folder: make().write.parquet(folder)))
