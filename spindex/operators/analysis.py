@@ -212,6 +212,17 @@ def positioned_terms(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]
     return analyzed.select(*keys, (F.dense_rank().over(order) - 1).cast("int").alias(pos_col), "term")
 
 
+def kept_token_indexes(token_arrays: DataFrame, vocab: Vocabulary, keys: list[str]) -> DataFrame:
+    """``token_arrays`` with ``kept``: for each index position of a text, the index of its token in ``toks``."""
+    if vocab.stop_tokens is not None:
+        dropped = list(vocab.stop_tokens)
+        kept = lambda i: is_letters(F.get("toks", i), vocab.ascii_only) & ~F.get("toks", i).isin(dropped)
+        indexes = F.when(F.size("toks") > 0, F.sequence(F.lit(0), F.size("toks") - 1)).otherwise(F.array().cast("array<int>"))
+        return token_arrays.withColumn("kept", F.filter(indexes, kept))
+    indexes = analyze_arrays(token_arrays, vocab, keys).groupBy(*keys).agg(F.array_sort(F.collect_set("tok_idx")).alias("kept"))
+    return token_arrays.join(indexes, keys)
+
+
 def analyze_texts(texts: DataFrame, settings: AnalyzerSettings, keys: list[str],
                   text_col: str) -> tuple[DataFrame, Vocabulary]:
     """Token arrays and vocabulary for a table of texts (documents or queries)."""

@@ -47,6 +47,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("changed_at", T.TimestampType()),
         T.StructField("arrived_at", T.TimestampType()),
     ]),
+    "index_update_log": T.StructType([
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]),
     "stop_words": T.StructType([
         T.StructField("word", T.StringType()),
         T.StructField("list_name", T.StringType()),
