@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "spindex", **conf: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs are tuned for."""
@@ -64,11 +66,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor never recomputes the plan), computes
-    the plan exactly once, and gives later joins the table's real size.
+    the plan exactly once, and gives later joins the table's real size. Shuffle files of the plan are
+    deleted once the table is complete, so that jobs of many steps need the disk of one.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
