@@ -24,6 +24,7 @@ from spindex.session import materialize
 COUNTERS, PART = 1 << 20, 1 << 12
 BLOCK_ROWS = 256
 BITMAP_WORDS = 4
+SLICE_BYTES = 2 << 20
 
 
 def _word_sets(texts: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -57,7 +58,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for _, part in slices(batch["text"]):
+        for _, part in slices(batch["text"], SLICE_BYTES):
             words, *_ = hash_words(*text_bytes(part), fold_case=True)
             counts += np.bincount((words % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
     rows = counts.reshape(-1, PART)
@@ -84,7 +85,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 def _prefixes(rarity: np.ndarray, similarity: float):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, part in slices(batch["text"]):
+            for begin, part in slices(batch["text"], SLICE_BYTES):
                 text, line, first, n, words = _word_sets(part, rarity)
                 if not len(first):
                     continue
@@ -94,17 +95,18 @@ def _prefixes(rarity: np.ndarray, similarity: float):
                 long = n >= similarity * (n + 1) - 1e-9  # similar to a set with one word more
                 length = np.where(long, n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1, 0)
                 in_prefix = np.arange(len(words)) - np.repeat(first, n) < np.repeat(length, n)
+                in_prefix &= rarity[(words % U64(COUNTERS)).astype(np.int64)] > 1  # no other line has a word that occurs once
                 ids = batch["id"].slice(begin, len(part)).take(pa.array(text))
                 yield pa.record_batch({"id": ids, "line": pa.array(line.astype(np.int32)), "n": pa.array(n.astype(np.int32)),
                                        "same": pa.array(same.view(np.int64)),
                                        "bitmap": _lists(np.stack(bitmap, axis=1)[long].reshape(-1).view(np.int64), np.where(long, BITMAP_WORDS, 0)),
-                                       "prefix": _lists(words[in_prefix].view(np.int64), length)})
+                                       "prefix": _lists(words[in_prefix].view(np.int64), np.add.reduceat(in_prefix, first, dtype=np.int64))})
     return read
 
 
 def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, part in slices(batch["text"]):
+        for begin, part in slices(batch["text"], SLICE_BYTES):
             text, line, _, n, words = _word_sets(part)
             wanted = batch["lines"].slice(begin, len(part))
             owner = np.repeat(np.arange(len(part)), wanted.value_lengths().to_numpy())
