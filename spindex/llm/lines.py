@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindex.llm.blocks import partners, place_in_blocks, whole_groups
+from spindex.llm.membership import membership_test
 from spindex.llm.words import U64, hash_words, mix, slices, text_bytes
 from spindex.session import materialize
 
@@ -186,14 +187,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = place_in_blocks(words.join(shared, "word"), "word", "members", F.struct("id", "line"), BLOCK_ROWS)
     likely = materialize(by_key(placed.select("key", "side", "id", "line", "n", "place", "bitmap")).mapInArrow(
         _likely(similarity), "key long, side int, id long, line int, n int, place int"), "likely")
-    sets = texts.join(likely.groupBy("id").agg(F.collect_set("line").alias("lines")), "id").mapInArrow(_chosen_sets, "id long, line int, words array<long>")
+    compared = texts.where(membership_test(likely)("id")).join(likely.groupBy("id").agg(F.collect_set("line").alias("lines")), "id")
+    sets = compared.mapInArrow(_chosen_sets, "id long, line int, words array<long>")
     matches = by_key(likely.join(sets, ["id", "line"]).select("key", "side", "id", "line", "n", "place", "words")) \
         .mapInArrow(_later_matches(similarity), "id long, line int").distinct().withColumn("matched", F.lit(True))
     judged = firsts.join(matches, ["id", "line"], "left").select("same", "n", F.col("id").alias("first"), F.col("line").alias("first_line"), "matched")
     copy = (F.col("id") != F.col("first")) | (F.col("line") != F.col("first_line")) | F.col("matched")
-    removed = found.join(judged, ["same", "n"]).where(copy).groupBy(F.col("id").alias("__id")).agg(F.collect_list("line").alias("__lines"))
+    removed = materialize(found.join(judged, ["same", "n"]).where(copy).groupBy(F.col("id").alias("__id")).agg(F.collect_list("line").alias("__lines")), "removed-lines")
     cut = F.arrow_udf(_without_lines, "string")
     kept = [c for c in docs.columns if c != "removed_lines"]
-    return docs.join(removed, docs[id_col] == removed["__id"], "left").select(
+    # Only texts that may lose lines are shuffled.
+    able = docs.withColumn("__able", F.coalesce(membership_test(removed, "__id")(F.col(id_col).cast("long")), F.lit(False)))
+    shorter = able.where("__able").join(removed, F.col(id_col) == F.col("__id"), "left").select(
         *[cut(F.col(c), "__lines").alias(c) if c == text_col else F.col(c) for c in kept],
         F.coalesce(F.array_size("__lines"), F.lit(0)).alias("removed_lines"))
+    return able.where(~F.col("__able")).select(*kept, F.lit(0).alias("removed_lines")).unionByName(shorter)
