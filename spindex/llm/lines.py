@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindex.llm.blocks import partners, place_in_blocks, whole_groups
-from spindex.llm.membership import membership_test
+from spindex.llm.membership import mark_members
 from spindex.llm.words import U64, hash_words, mix, slices, text_bytes
 from spindex.session import materialize
 
 COUNTERS, PART = 1 << 20, 1 << 12
 BLOCK_ROWS = 256
-BITMAP_WORDS = 4
+BITMAP_WORDS = 2
 SLICE_BYTES = 2 << 20
 
 
@@ -182,12 +182,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                          "id long, line int, n int, same long, bitmap array<long>, prefix array<long>"), "lines")
     firsts = materialize(found.groupBy("same", "n").agg(F.min(F.struct("id", "line", "bitmap", "prefix")).alias("first")).select("same", "n", "first.*"), "lines")
     words = firsts.select("id", "line", "n", "bitmap", F.posexplode("prefix").alias("place", "word"))
-    shared = words.groupBy("word").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared-words")
     by_key = lambda rows: rows.repartition("key").sortWithinPartitions("key")
-    placed = place_in_blocks(words.join(shared, "word"), "word", "members", F.struct("id", "line"), BLOCK_ROWS)
+    # Few words have more lines than a block, so the rows are shuffled once, to the blocks.
+    met = mark_members(words, F.col("word"), shared, "word", "shared").where("shared").join(shared.where(F.col("members") > BLOCK_ROWS), "word", "left")
+    placed = place_in_blocks(met.withColumn("members", F.coalesce("members", F.lit(1))), "word", "members", F.struct("id", "line"), BLOCK_ROWS)
     likely = materialize(by_key(placed.select("key", "side", "id", "line", "n", "place", "bitmap")).mapInArrow(
         _likely(similarity), "key long, side int, id long, line int, n int, place int"), "likely")
-    compared = texts.where(membership_test(likely)("id")).join(likely.groupBy("id").agg(F.collect_set("line").alias("lines")), "id")
+    compared = mark_members(texts, F.col("id"), likely, "id", "able").where("able").join(likely.groupBy("id").agg(F.collect_set("line").alias("lines")), "id")
     sets = compared.mapInArrow(_chosen_sets, "id long, line int, words array<long>")
     matches = by_key(likely.join(sets, ["id", "line"]).select("key", "side", "id", "line", "n", "place", "words")) \
         .mapInArrow(_later_matches(similarity), "id long, line int").distinct().withColumn("matched", F.lit(True))
@@ -197,7 +199,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     cut = F.arrow_udf(_without_lines, "string")
     kept = [c for c in docs.columns if c != "removed_lines"]
     # Only texts that may lose lines are shuffled.
-    able = docs.withColumn("__able", F.coalesce(membership_test(removed, "__id")(F.col(id_col).cast("long")), F.lit(False)))
+    able = mark_members(docs, F.col(id_col).cast("long"), removed, "__id", "__able")
     shorter = able.where("__able").join(removed, F.col(id_col) == F.col("__id"), "left").select(
         *[cut(F.col(c), "__lines").alias(c) if c == text_col else F.col(c) for c in kept],
         F.coalesce(F.array_size("__lines"), F.lit(0)).alias("removed_lines"))

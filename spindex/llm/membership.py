@@ -1,34 +1,22 @@
-"""Telling rows apart that may join a table of ids from those that cannot, without a shuffle."""
+"""Telling rows that may join a table from those that cannot, without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 25
+BITS = 1 << 24
 
 
-def membership_test(ids: DataFrame, id_col: str = "id") -> Callable[[Column | str], Column]:
-    """A test that is true for every id in ``ids`` and, by chance, for a few others.
+def mark_members(rows: DataFrame, key: Column, members: DataFrame, member: str, flag: str) -> DataFrame:
+    """``rows`` with column ``flag``, true where ``key`` is among ``members[member]`` and, by chance, for a few others.
 
-    It is a bitmap of hashed ids with a fixed size of 4 MB. Rows with large texts that fail it need not be shuffled for a
-    join with ``ids``; the more ids there are, the fewer rows it spares.
+    The members are kept as a bitmap of hashes with a fixed size, at most 2 MB in 262,144 rows, which is broadcast.
+    Rows that fail the test need not be shuffled for a join with ``members``; the more members there are, the fewer rows it spares.
     """
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITS)) + 1
-    marked = ids.groupBy(F.bitmap_bucket_number(place(id_col)).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(id_col))).alias("bits"))
-    rows = marked.toArrow()
-    bitmap = np.zeros((BITS // 32768, 4096), np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist(), strict=True):
-        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
-    bitmap = bitmap.reshape(-1)
-
-    @F.arrow_udf("boolean")
-    def marked_at(places: pa.Array) -> pa.Array:
-        at = places.to_numpy() - 1
-        return pa.array(bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
-
-    return lambda column: marked_at(place(column))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(BITS))
+    bits = members.select(place(F.col(member)).alias("at")).groupBy(F.shiftright("at", 6).alias("__word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("__bits"))
+    placed = rows.withColumn("__at", place(key)).join(F.broadcast(bits), F.shiftright("__at", 6) == F.col("__word"), "left")
+    marked = F.coalesce(F.expr("getbit(__bits, CAST(__at & 63 AS INT)) = 1"), F.lit(False))
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns], marked.alias(flag))
