@@ -39,8 +39,8 @@ def _word_sets(texts: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.nd
     breaks = np.flatnonzero(data == 10)
     text = np.repeat(np.arange(len(texts)), np.diff(at))
     line = np.searchsorted(breaks, byte) + text
-    keys = (words, line) if rarity is None else (words, rarity[(words % U64(COUNTERS)).astype(np.int64)], line)
-    order = np.lexsort(keys)
+    rare_first = line if rarity is None else line << 40 | np.minimum(rarity[(words % U64(COUNTERS)).astype(np.int64)], (1 << 40) - 1)
+    order = np.lexsort((words, rare_first))
     words, line, text = words[order], line[order], text[order]
     new_line = np.diff(line, prepend=-1) > 0
     distinct = new_line.copy()
@@ -198,9 +198,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     removed = materialize(found.join(judged, ["same", "n"]).where(copy).groupBy(F.col("id").alias("__id")).agg(F.collect_list("line").alias("__lines")), "removed-lines")
     cut = F.arrow_udf(_without_lines, "string")
     kept = [c for c in docs.columns if c != "removed_lines"]
-    # Only texts that may lose lines are shuffled.
+    # Only texts that may lose lines are shuffled. Lists of lines take far more memory than their files do, so they are never broadcast.
     able = mark_members(docs, F.col(id_col).cast("long"), removed, "__id", "__able")
-    shorter = able.where("__able").join(removed, F.col(id_col) == F.col("__id"), "left").select(
+    shorter = able.where("__able").join(removed.hint("merge"), F.col(id_col) == F.col("__id"), "left").select(
         *[cut(F.col(c), "__lines").alias(c) if c == text_col else F.col(c) for c in kept],
         F.coalesce(F.array_size("__lines"), F.lit(0)).alias("removed_lines"))
     return able.where(~F.col("__able")).select(*kept, F.lit(0).alias("removed_lines")).unionByName(shorter)
