@@ -196,7 +196,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     judged = firsts.join(matches, ["id", "line"], "left").select("same", "n", F.col("id").alias("first"), F.col("line").alias("first_line"), "matched")
     copy = (F.col("id") != F.col("first")) | (F.col("line") != F.col("first_line")) | F.col("matched")
     removed = materialize(found.join(judged, ["same", "n"]).where(copy).groupBy(F.col("id").alias("__id")).agg(F.collect_list("line").alias("__lines")), "removed-lines")
-    cut = F.arrow_udf(_without_lines, "string")
+    cut = F.arrow_udf(_without_lines, "string").asNondeterministic()  # so that a filter on the result does not run it again
     kept = [c for c in docs.columns if c != "removed_lines"]
     # Only texts that may lose lines are shuffled. Lists of lines take far more memory than their files do, so they are never broadcast.
     able = mark_members(docs, F.col(id_col).cast("long"), removed, "__id", "__able")

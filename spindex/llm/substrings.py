@@ -120,7 +120,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = found.join(firsts.where("copies > 1").select("n", "same", F.col("id").alias("first")), ["n", "same"]).where("id > first").select("id", F.lit(True).alias("whole"))
     marks = later.select("id", "starts", F.lit(False).alias("whole")).unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), "whole"))
     marks = marks.select(F.col("id").alias("__id"), F.col("starts").alias("__starts"), F.col("whole").alias("__whole"))
-    cut = F.arrow_udf(_cut(width), "struct<text: string, n_words: bigint, n_removed: bigint>")
+    # Marked so that a filter on the result does not run it again.
+    cut = F.arrow_udf(_cut(width), "struct<text: string, n_words: bigint, n_removed: bigint>").asNondeterministic()
     out = docs.join(marks, docs[id_col] == marks["__id"], "left").withColumn("__cut", cut(F.col(text_col), "__starts", "__whole"))
     return out.select(*[F.col("__cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "repeats"],
                       F.struct("__cut.n_words", "__cut.n_removed").alias("repeats"))
