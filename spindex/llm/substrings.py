@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindex.llm.membership import mark_members
 from spindex.llm.words import U64, hash_words, mix, rolling_windows, slices, text_bytes
 from spindex.session import materialize
 
@@ -113,15 +114,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = found.groupBy("n", "same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     edges = found.join(firsts.select("id"), "id", "left_semi").select("id", F.explode(F.arrays_zip("place", "edge")).alias("e")).select("id", "e.*")
     shared = edges.groupBy("edge").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("edge")
-    paths = edges.join(shared, "edge").groupBy("id").agg(F.collect_list("place").alias("places"))
-    windows = materialize(texts.join(paths, "id").mapInArrow(_windows(width), "id long, place int, window long, check int"), "windows")
+    paths = materialize(edges.join(shared, "edge").groupBy("id").agg(F.collect_list("place").alias("places")), "paths")
+    on_paths = mark_members(texts, F.col("id"), paths, "id", "able").where("able").drop("able")
+    windows = materialize(on_paths.join(paths, "id").mapInArrow(_windows(width), "id long, place int, window long, check int"), "windows")
     sources = windows.groupBy("window", "check").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last").select("window", "check", "source")
     later = windows.join(sources, ["window", "check"]).where("id > source").groupBy("id").agg(F.collect_list("place").alias("starts"))
     copies = found.join(firsts.where("copies > 1").select("n", "same", F.col("id").alias("first")), ["n", "same"]).where("id > first").select("id", F.lit(True).alias("whole"))
     marks = later.select("id", "starts", F.lit(False).alias("whole")).unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), "whole"))
-    marks = marks.select(F.col("id").alias("__id"), F.col("starts").alias("__starts"), F.col("whole").alias("__whole"))
+    marks = materialize(marks.select(F.col("id").alias("__id"), F.col("starts").alias("__starts"), F.col("whole").alias("__whole")), "repeats")
     # Marked so that a filter on the result does not run it again.
     cut = F.arrow_udf(_cut(width), "struct<text: string, n_words: bigint, n_removed: bigint>").asNondeterministic()
-    out = docs.join(marks, docs[id_col] == marks["__id"], "left").withColumn("__cut", cut(F.col(text_col), "__starts", "__whole"))
+    # Only texts that may lose words are shuffled.
+    able = mark_members(docs, F.col(id_col).cast("long"), marks, "__id", "__able")
+    marked = able.where("__able").join(marks.hint("merge"), F.col(id_col) == F.col("__id"), "left")
+    out = marked.unionByName(able.where(~F.col("__able")), allowMissingColumns=True).withColumn("__cut", cut(F.col(text_col), "__starts", "__whole"))
     return out.select(*[F.col("__cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "repeats"],
                       F.struct("__cut.n_words", "__cut.n_removed").alias("repeats"))
