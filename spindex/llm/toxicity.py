@@ -4,8 +4,8 @@ The lexicon is learned from labelled texts: words, or stems that take many
 endings, which are far commoner in toxic texts than in others. A Levenshtein
 automaton walks the lexicon's trie, so that one pass over a word's letters finds
 every term within one edit of it; the joint states are made when first needed.
-A hit counts less if the window around it marks a quotation, and more
-if it holds further hits. A logistic layer turns a text's hits into a score.
+A hit counts less if quotation marks within the window enclose it or a reporting
+word stands directly before it, and more if the window holds further hits. A logistic layer turns a text's hits into a score.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ QUOTES = "\"“”„«»‹›"
 #: Words that report or discuss speech, in English, German, French and Spanish.
 REPORTING = frozenset("said says quoted quote called word words term slur sagte zitat wort wörter dit citation mot mots dijo cita palabra palabras".split())
 _EDGES = ".,;:!?()[]{}'`*-_%$&|" + QUOTES
+_POINTS, _MARKS = ".,;:!?()", frozenset(QUOTES)
 _CACHE_WORDS = 500_000
 
 
@@ -111,6 +112,26 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def is_quoted(words: list[str], i: int) -> bool:
+    """Whether word ``i`` follows a reporting word, or stands in quotation marks that open and close within the window."""
+    if i and words[i - 1].strip(_EDGES) in REPORTING:
+        return True
+    opened = closed = False
+    for k in range(i, max(-1, i - WINDOW - 1), -1):
+        if k < i and words[k].rstrip(_POINTS)[-1:] in _MARKS:
+            break
+        if words[k].lstrip(_POINTS)[:1] in _MARKS:
+            opened = True
+            break
+    for k in range(i, min(len(words), i + WINDOW + 1) if opened else i):
+        if k > i and words[k].lstrip(_POINTS)[:1] in _MARKS:
+            break
+        if words[k].rstrip(_POINTS)[-1:] in _MARKS:
+            closed = True
+            break
+    return closed
+
+
 def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
     """What a text's hits say: direct, misspelled and quoted weight, kinds of terms hit, hits for its length, and 1."""
     words = (text or "").lower().split()
@@ -125,10 +146,7 @@ def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
     direct = misspelled = quoted = 0.0
     for k, i in enumerate(hits):
         exact, near = known[words[i]]
-        around = words[max(0, i - WINDOW):i + WINDOW + 1]
-        before, after = " ".join(words[max(0, i - WINDOW):i + 1]), " ".join(words[i:i + WINDOW + 1])
-        marked = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-        if marked or any(word.strip(_EDGES) in REPORTING for word in around):
+        if is_quoted(words, i):
             quoted += exact or near
             continue
         company = 1 + 0.5 * ((k > 0 and i - hits[k - 1] <= WINDOW) + (k + 1 < len(hits) and hits[k + 1] - i <= WINDOW))
@@ -191,15 +209,15 @@ def _distinct_words(column: pa.Array) -> pa.Array:
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn lexicon and weights from at most ``most_rows`` labelled rows, chosen by a hash of the text.
+    """Learn lexicon and weights from about ``most_rows`` rows of ``labelled`` at most, chosen by a hash of all columns but the label.
 
     Whole texts are read. The lexicon comes from one half of the rows and the weights from
-    the other, so that chance terms of the first half get no credit.
+    the other, so that chance terms of the first half get no credit; copies of a text are in the same half.
     """
-    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    row = F.xxhash64(*[c for c in labelled.columns if c != label])  # with the id, so that copies of a text are not all in or all out
+    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), row.alias("row"))
     share = most_rows / max(chosen.count(), 1)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = chosen.where(place < int(min(share, 1) * 1_000_000))
+    chosen = chosen.where(F.pmod("row", F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
     first = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0
     table = chosen.where(first).select("label", F.arrow_udf(_distinct_words, "array<string>")("text").alias("words")).toArrow()
     lexicon = learn_lexicon([set(x.as_py()) for x in table["words"]], table["label"].to_numpy())

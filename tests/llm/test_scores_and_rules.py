@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spindex.llm.jobs import fold, score_quality, score_toxicity
 from spindex.llm.quality import BITS, QualityModel, _log_odds, fit_quality, quality_score
 from spindex.llm.rules import COMMON_WORDS, apply_rules
-from spindex.llm.toxicity import fit_toxicity, toxicity_score
+from spindex.llm.toxicity import fit_toxicity, is_quoted, toxicity_score
 from spindex.llm.words import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,6 +51,15 @@ def test_scores_of_odd_texts(spark, fit, score):
     assert table.where("false").select(score("text", model)).count() == 0
 
 
+@pytest.mark.parametrize(("text", "quoted"), [
+    ("he called you an idiot and nobody likes you", False), ("you idiot , mark my words", False), ('"hello" you idiot "bye"', False),
+    ("idiot", False), ('"idiot', False), ('she wrote "you are an idiot", and left', True), ("the word idiot is rude", True), ('an "idiot".', True)])
+def test_quotations(text, quoted):
+    """Sentences made up for the test: abuse near reporting words or other quotations is not quoted itself."""
+    words = text.split()
+    assert is_quoted(words, next(i for i, word in enumerate(words) if "idiot" in word)) == quoted
+
+
 def counts(text):
     text = text or ""
     words = WORD.findall(text)
