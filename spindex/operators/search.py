@@ -141,6 +141,54 @@ def phrase_matches(qt: DataFrame, postings: DataFrame, candidates: DataFrame | N
     return starts.where("n = 1").select(*found).unionByName(pairs.where("n = 2").select(*found)).unionByName(longer)
 
 
+# Terms of a text that are looked up together, as one entry, where all phrases of a large set are counted.
+RUN_LENGTH = 4
+
+
+def run_postings(postings: DataFrame, runs: DataFrame) -> DataFrame:
+    """(term, doc_id, positions) of each of ``runs`` (term), up to ``RUN_LENGTH`` neighbouring terms joined by spaces.
+
+    The index holds at most one term per position, as one built from texts does. Neighbours are found within each document.
+    """
+    wanted = materialize(runs.select("term").distinct(), "runs")
+    several = wanted.where(F.contains("term", F.lit(" ")))
+    places = restrict_to_terms(postings, several.select(F.explode(F.split("term", " ")).alias("term"))).select(
+        "doc_id", F.explode("positions").alias("pos"), "term")
+    in_order = Window.partitionBy("doc_id").orderBy("pos")
+    ahead = [F.when(F.lead("pos", i).over(in_order) == F.col("pos") + i, F.lead("term", i).over(in_order)) for i in range(1, RUN_LENGTH)]
+    near = places.select("doc_id", "pos", "term", *[t.alias(f"t{i}") for i, t in enumerate(ahead, 1)]).where("t1 IS NOT NULL")
+    longer = [F.when(F.col(f"t{i}").isNotNull(), F.concat_ws(" ", "term", *[f"t{j}" for j in range(1, i + 1)])) for i in range(1, RUN_LENGTH)]
+    found = near.select("doc_id", "pos", F.explode(F.array_compact(F.array(*longer))).alias("term")).join(several, "term", "left_semi")
+    return postings.join(wanted, "term", "left_semi").select("term", "doc_id", "positions").unionByName(
+        found.groupBy("term", "doc_id").agg(F.collect_list("pos").alias("positions")))
+
+
+def phrase_documents(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+    """(qid, doc_id, n_hits): how often each phrase (qid, terms) occurs in each document of an index built from texts.
+
+    Phrases must differ. Since a place in a text begins only one run of each length, looking up runs instead of terms keeps
+    the rows in proportion to the texts, however many phrases there are. Longer phrases are chains of runs, the last one overlapping.
+    """
+    last = F.greatest(F.size("terms") - RUN_LENGTH, F.lit(0))
+    offsets = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(RUN_LENGTH)), F.array(last)))
+    runs = phrases.where(F.size("terms") > 0).select("qid", "terms", F.explode(offsets).alias("q_off")).select(
+        "qid", "q_off", F.array_join(F.slice("terms", F.col("q_off") + 1, F.lit(RUN_LENGTH)), " ").alias("term"),
+        (F.size("terms") <= RUN_LENGTH).alias("whole"))
+    runs = materialize(runs, "phrase-runs")
+    found = materialize(run_postings(postings, runs), "run-postings")
+    short = runs.where("whole").join(found, "term").select("qid", "doc_id", F.size("positions").cast("long").alias("n_hits"))
+    chains = phrase_matches(runs.where("NOT whole").drop("whole"), found)
+    return short.unionByName(chains.groupBy("qid", "doc_id").agg(F.count(F.lit(1)).alias("n_hits")))
+
+
+def phrase_counts(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+    """(terms, n_hits, n_docs) of each different phrase of ``phrases`` (terms) that occurs in an index built from texts."""
+    distinct = phrases.select("terms").where(F.size("terms") > 0).distinct()
+    distinct = materialize(distinct.withColumn("qid", F.monotonically_increasing_id()), "query-texts")
+    counts = phrase_documents(distinct, postings).groupBy("qid").agg(F.sum("n_hits").alias("n_hits"), F.count(F.lit(1)).alias("n_docs"))
+    return materialize(distinct.join(counts, "qid").select("terms", "n_hits", "n_docs"), "phrase-counts")
+
+
 def literal_search(word_sets: DataFrame, postings: DataFrame, keys: list[str], shared_positions: bool = True) -> DataFrame:
     """(keys..., doc_id, pos): the legacy search's answer for each line.
 

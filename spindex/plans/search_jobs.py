@@ -54,12 +54,9 @@ def search_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query line: analyzed term count, phrase hits and matching documents."""
     phrases = materialize(query_phrases(spark, data_dir), "phrases")
-    hits = sr.phrase_search(phrases, _file_index(spark, data_dir), LINE_KEYS)
-    counts = hits.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("n_hits"),
-                                          F.countDistinct("doc_id").alias("n_docs"))
-    base = phrases.select(*LINE_KEYS, F.size("terms").cast("int").alias("n_terms"))
-    return base.join(counts, LINE_KEYS, "left").select(
-        *LINE_KEYS, "n_terms", F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits"),
+    counts = sr.phrase_counts(phrases, _file_index(spark, data_dir))
+    return phrases.join(counts, "terms", "left").select(
+        *LINE_KEYS, F.size("terms").cast("int").alias("n_terms"), F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits"),
         F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"))
 
 
