@@ -134,7 +134,7 @@ VERB_ENDINGS: tuple[tuple[str, str], ...] = (
 
 def verb_lemmas(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """(token, lemma): the shortest candidate found in the lexicon, ties alphabetical."""
-    words = words.select("token").distinct()
+    words = materialize(words.select("token").distinct(), "words")
     exc = exceptions.select(F.col("form").alias("token"), F.col("lemma").alias("cand")).distinct()
     listed = words.join(exc, "token")
     ruled_words = words.join(exc.select("token").distinct(), "token", "left_anti")
@@ -151,5 +151,6 @@ def verb_lemmas(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) ->
 
 
 def lemmatize_verbs(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
-    lemmas = verb_lemmas(tokens.select("token"), lexicon, exceptions)
+    """Tokens replaced by their verb lemma. Only words that change are joined back, and the lexicon bounds their number."""
+    lemmas = verb_lemmas(tokens.select("token"), lexicon, exceptions).where("lemma <> token")
     return _join_map(tokens, lemmas.select("token", F.col("lemma").alias("new")))

@@ -88,6 +88,21 @@ def test_normalize_tokens_example(spark):
         (1, "cafe"), (3, "three hundred and fourteen")]
 
 
+def test_only_words_with_another_lemma_are_joined_back(spark, monkeypatch):
+    stored, store = {}, nz.materialize
+
+    def kept(df, name="table"):
+        stored[name] = store(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(nz, "materialize", kept)
+    words = ["walked", "zebra", "walk", "table", "walked"]
+    lexicon = spark.createDataFrame([("walk",)], "lemma string")
+    out = nz.lemmatize_verbs(tokens(spark, words), lexicon, spark.createDataFrame([], "form string, lemma string"))
+    assert [r.token for r in out.orderBy("tok_idx").collect()] == ["walk", "zebra", "walk", "table", "walk"]
+    assert [tuple(r) for r in stored["table"].collect()] == [("walked", "walk")]
+
+
 def test_lemmatize_examples(spark):
     lexicon = spark.createDataFrame([(w,) for w in ["be", "try", "make", "walk", "reserve", "license"]], "lemma string")
     exceptions = spark.createDataFrame([("was", "be"), ("is", "be"), ("are", "be"), ("is", "be")],
