@@ -2,9 +2,9 @@
 
 Steps, each a job from ``(doc_id, tok_idx, token)`` to the same shape: fold to
 ASCII, lowercase, strip punctuation, spell out numbers, drop stop words; plus
-two optional word mappers, Lancaster stemming and verb lemmatisation. Whenever a
-step needs more than a built-in expression, it runs over the distinct tokens
-that need it and is joined back, so its cost follows the vocabulary.
+two optional word mappers, Lancaster stemming and verb lemmatisation. Folding
+changes each token in place; other steps that need more than a built-in
+expression run over the distinct tokens that need it and are joined back.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -38,18 +40,26 @@ def fold_to_ascii(text: str) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
 
 
-def _nfkd_ascii_udf():
-    def fold(tokens: pd.Series) -> pd.Series:
-        import unicodedata as ud
-        return tokens.map(lambda t: None if t is None else
-                          ud.normalize("NFKD", t).encode("ascii", "ignore").decode("ascii"))
-    return pandas_udf(fold, T.StringType())
+def _folded(tokens: Column) -> Column:
+    """ASCII forms of ``tokens``; null stays null."""
+
+    @F.arrow_udf("string")
+    def fold(column: pa.Array) -> pa.Array:
+        texts = column.drop_null().to_pylist()
+        found = pa.array([unicodedata.normalize("NFKD", t).encode("ascii", "ignore").decode("ascii") for t in texts], column.type)
+        return pc.replace_with_mask(column, column.is_valid(), found)
+
+    return fold(tokens)
 
 
 def ascii_fold(tokens: DataFrame) -> DataFrame:
-    """NFKD-decompose each token and delete the code points above 127; empty tokens stay."""
-    non_ascii = tokens.where(F.col("token").rlike(r"[^\x00-\x7F]")).select("token").distinct()
-    return _join_map(tokens, non_ascii.select("token", _nfkd_ascii_udf()("token").alias("new")))
+    """NFKD-decompose each token and delete the code points above 127; empty tokens stay.
+
+    Only tokens with such code points are handed to Python.
+    """
+    token = F.col("token")
+    folded = _folded(F.when(token.rlike(r"[^\x00-\x7F]"), token))
+    return tokens.select("doc_id", "tok_idx", F.coalesce(folded, token).alias("token"))
 
 
 def token_lowercase(tokens: DataFrame) -> DataFrame:

@@ -132,3 +132,10 @@ def test_lancaster_job_runs_rules_from_table(spark):
     words = spark.createDataFrame([("ponies",), ("ponies",), ("time",)], "token string")
     got = {r.token: r.stem for r in nz.stem_lancaster(words, rules).collect()}
     assert got == {"ponies": "pony", "time": "time"}
+
+
+@pytest.mark.parametrize("step", [nz.ascii_fold])
+def test_tokens_are_changed_in_place(spark, step):
+    out = step(tokens(spark, ["The", "Café", "!!", "3.14", None, "ﬁn"]))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
