@@ -2,9 +2,9 @@
 
 Steps, each a job from ``(doc_id, tok_idx, token)`` to the same shape: fold to
 ASCII, lowercase, strip punctuation, spell out numbers, drop stop words; plus
-two optional word mappers, Lancaster stemming and verb lemmatisation. Folding
-changes each token in place; other steps that need more than a built-in
-expression run over the distinct tokens that need it and are joined back.
+two optional word mappers, Lancaster stemming and verb lemmatisation. The steps
+change each token in place, so a text is tokenized once for all of them. The
+word mappers run over the distinct tokens.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ def _join_map(tokens: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.select("doc_id", "tok_idx", F.coalesce("new", "token").alias("token"))
 
 
+def _with_token(tokens: DataFrame, token: Column) -> DataFrame:
+    """``tokens`` with ``token`` in place. As a generated column it is computed once, not again in each later filter."""
+    return tokens.select("doc_id", "tok_idx", F.explode_outer(F.array(token)).alias("token"))
+
+
 def fold_to_ascii(text: str) -> str:
     """NFKD form of ``text`` with every code point above 127 deleted."""
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
@@ -68,14 +73,14 @@ def token_lowercase(tokens: DataFrame) -> DataFrame:
 
 def strip_punctuation(tokens: DataFrame) -> DataFrame:
     """Delete all but ASCII letters, digits, underscore and white space; drop emptied tokens."""
-    out = tokens.select("doc_id", "tok_idx", F.regexp_replace("token", PUNCTUATION, "").alias("token"))
+    out = _with_token(tokens, F.regexp_replace("token", PUNCTUATION, ""))
     return out.where(F.col("token") != "")
 
 
 def numbers_to_words(tokens: DataFrame) -> DataFrame:
     """Spell out all-digit tokens of at most 36 digits; others are unchanged."""
-    digits = tokens.where(is_number_token(F.col("token"))).select("token").distinct()
-    return _join_map(tokens, digits.select("token", spell_number(F.col("token")).alias("new")))
+    token = F.col("token")
+    return _with_token(tokens, F.when(is_number_token(token), spell_number(token)).otherwise(token))
 
 
 def drop_stop_words(tokens: DataFrame, stop_words: tuple[str, ...]) -> DataFrame:

@@ -134,7 +134,7 @@ def test_lancaster_job_runs_rules_from_table(spark):
     assert got == {"ponies": "pony", "time": "time"}
 
 
-@pytest.mark.parametrize("step", [nz.ascii_fold])
+@pytest.mark.parametrize("step", [nz.ascii_fold, nz.numbers_to_words, lambda t: nz.normalize_tokens(t, ("the",))])
 def test_tokens_are_changed_in_place(spark, step):
     out = step(tokens(spark, ["The", "Café", "!!", "3.14", None, "ﬁn"]))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
