@@ -14,9 +14,10 @@ PAIR_TERMS = ["first_term", "second_term"]
 def neighbour_pairs(postings: DataFrame) -> DataFrame:
     """(doc_id, pos, first_term, second_term) for every term of an index with another one directly after it.
 
-    The index holds at most one term per position, as one built from texts does. Rows stay spread by document.
+    The index holds at most one term per position, as one built from texts does. Postings are dealt by document before their
+    positions are written out, and rows stay spread by document.
     """
-    places = postings.select("doc_id", F.explode("positions").alias("pos"), "term")
+    places = postings.repartition("doc_id").select("doc_id", F.explode("positions").alias("pos"), "term")
     after = F.lead(F.struct("pos", "term")).over(Window.partitionBy("doc_id").orderBy("pos"))
     return places.withColumn("next", after).where("next.pos = pos + 1").select(
         "doc_id", "pos", F.col("term").alias("first_term"), F.col("next.term").alias("second_term"))

@@ -11,6 +11,7 @@ import pytest
 from porter_oracle import stem
 from python_analyzer import py_index, py_phrase_hits, py_read_stops, py_terms, py_tokens
 from spindex.operators import relevance
+from spindex.operators.neighbours import neighbour_pairs
 from spindex.plans import phrase_jobs, search_jobs
 
 
@@ -160,3 +161,11 @@ def test_collection_keywords(spark, folder, raw):
     got = {r[:2]: r[2:] for r in rows(phrase_jobs.collection_keywords(spark, folder))}
     assert got.keys() == want.keys()
     assert all(math.isclose(a, b, rel_tol=1e-9) for key in want for a, b in zip(got[key], want[key]))
+
+
+def test_postings_are_dealt_by_document_before_their_positions_are_written_out(spark):
+    postings = spark.createDataFrame([("a", "f", [0, 2]), ("b", "f", [1])], "term string, doc_id string, positions array<int>")
+    pairs = neighbour_pairs(postings)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert sorted(map(tuple, pairs.collect())) == [("f", 0, "a", "b"), ("f", 1, "b", "a")]
