@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from spindex.functions.numbers import spell_number
 from spindex.operators import normalize as nz
 from spindex.functions.text import DEFAULT_STOP_WORDS
+from spindex.plans import normalize_jobs
 
 UNITS = "zero one two three four five six seven eight nine".split()
 TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
@@ -139,3 +140,8 @@ def test_tokens_are_changed_in_place(spark, step):
     out = step(tokens(spark, ["The", "Café", "!!", "3.14", None, "ﬁn"]))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_lancaster_stems_read_the_documents_once(spark, sf0001):
+    plan = normalize_jobs.stem_lancaster(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation [") == 1
