@@ -172,7 +172,7 @@ def resume_index_build(spark: SparkSession, data_dir: str, root: str | None = No
     pending = [b for b, step in enumerate(steps) if step not in done][:max_chunks]
     if pending:
         words = vocabulary_table(doc_token_arrays(docs.drop("bucket"), settings), settings)
-        vocab = measured_vocabulary(spark.read.parquet(finish("vocabulary", words)), settings)
+        vocab = measured_vocabulary(spark.read.parquet(finish("counted vocabulary", words)), settings)
     for b in pending:
         arrays = doc_token_arrays(docs.where(F.col("bucket") == b).drop("bucket"), settings)
         finish(steps[b], postings_from_occurrences(positioned_terms(arrays, vocab, ["doc_id"])).sortWithinPartitions(*INDEX_SORT))

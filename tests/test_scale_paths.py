@@ -23,6 +23,23 @@ def test_index_build_without_broadcast_or_inline_stops(spark, sf0001, monkeypatc
     assert rows(big) == want
 
 
+def test_large_vocabulary_stems_tokens_without_shuffling_them(spark, sf0001, monkeypatch):
+    settings = analyzer(spark, sf0001)
+    arrays = an.doc_token_arrays(file_corpus(spark, sf0001), settings)
+    want = rows(an.positioned_terms(arrays, an.build_vocabulary(arrays, settings), ["doc_id"]))
+    monkeypatch.setattr(an, "VOCABULARY_BROADCAST_ROWS", 50)
+    vocab = an.build_vocabulary(arrays, settings)
+    assert vocab.n_rows > 50 and vocab.stop_tokens
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = an.positioned_terms(arrays, vocab, ["doc_id"])
+        assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+        assert rows(placed) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_search_without_broadcast_or_pushdown(spark, sf0001, monkeypatch):
     settings = analyzer(spark, sf0001)
     post, _ = build_postings(file_corpus(spark, sf0001), settings)
